@@ -24,16 +24,26 @@ def nearest_point(
     """The nearest of a small, fixed set of named points, as a struct.
 
     ``points`` holds ``(name, lon, lat)`` triples that were collected under a
-    size check. The result has fields ``distance_km`` and ``name``; ties in
-    distance go to the lower name because structs order field by field.
+    size check. They become one literal array, and a higher-order function
+    evaluates the distance to each, so the plan stays small however many
+    points there are. The result has fields ``distance_km`` and ``name``;
+    ties in distance go to the lower name because structs order field by
+    field.
     """
     if not points:
         return F.lit(None).cast("struct<distance_km:double,name:string>")
-    candidates = [
-        F.struct(
-            haversine_km(lon, lat, F.lit(px), F.lit(py)).alias("distance_km"),
-            F.lit(name).alias("name"),
+    table = F.array(
+        *[
+            F.struct(F.lit(name).alias("name"), F.lit(float(px)).alias("px"), F.lit(float(py)).alias("py"))
+            for name, px, py in points
+        ]
+    )
+    return F.array_min(
+        F.transform(
+            table,
+            lambda p: F.struct(
+                haversine_km(lon, lat, p["px"], p["py"]).alias("distance_km"),
+                p["name"].alias("name"),
+            ),
         )
-        for name, px, py in points
-    ]
-    return F.array_min(F.array(*candidates))
+    )

@@ -70,15 +70,24 @@ def fit_kmeans(
 
 
 def nearest_center(feature_cols: list[str], centers: list[tuple[float, ...]]) -> Column:
-    """Struct ``(distance, cluster)`` of the nearest center; ties to the lower cluster."""
-    candidates = []
-    for i, center in enumerate(centers):
-        sq = None
-        for c, v in zip(feature_cols, center):
-            d = F.col(c).cast("double") - F.lit(float(v))
-            sq = d * d if sq is None else sq + d * d
-        candidates.append(F.struct(F.sqrt(sq).alias("distance"), F.lit(i).alias("cluster")))
-    return F.array_min(F.array(*candidates))
+    """Struct ``(distance, cluster)`` of the nearest center; ties to the lower cluster.
+
+    The centers are one literal array; a higher-order function computes the
+    Euclidean distance to each, so the expression stays small for any k.
+    """
+    point = F.array(*[F.col(c).cast("double") for c in feature_cols])
+    table = F.array(*[F.array(*[F.lit(float(v)) for v in center]) for center in centers])
+
+    def distance(center):
+        squares = F.zip_with(point, center, lambda a, b: (a - b) * (a - b))
+        return F.sqrt(F.aggregate(squares, F.lit(0.0), lambda acc, v: acc + v))
+
+    return F.array_min(
+        F.transform(
+            table,
+            lambda center, i: F.struct(distance(center).alias("distance"), i.alias("cluster")),
+        )
+    )
 
 
 def assign(points: DataFrame, feature_cols: list[str], centers) -> DataFrame:

@@ -52,10 +52,18 @@ NON_MEDICAL_SQL = (
 )
 
 # Latest delivery per call and unit, in DuckDB (see operations.call_log_dedup).
-DEDUP_SQL = """dedup AS (
+_TIE_BREAK = ", ".join(
+    f"{c} ASC NULLS LAST"
+    for c in (
+        "incident_number", "call_type", "call_type_group", "call_date", "received_ts",
+        "dispatch_ts", "on_scene_ts", "priority", "unit_type", "address", "zipcode",
+        "battalion", "station_area", "neighborhood", "x", "y", "year", "month", "hour",
+    )
+)
+DEDUP_SQL = f"""dedup AS (
   SELECT * EXCLUDE (rn) FROM (
     SELECT *, row_number() OVER (PARTITION BY call_number, unit_id
-              ORDER BY loaded_at DESC, call_final_disposition DESC NULLS LAST) AS rn
+              ORDER BY loaded_at DESC, call_final_disposition DESC NULLS LAST, {_TIE_BREAK}) AS rn
     FROM typed WHERE call_number IS NOT NULL) WHERE rn = 1
 )"""
 

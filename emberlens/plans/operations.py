@@ -14,6 +14,12 @@ from emberlens.plans.base import DEDUP_SQL, typed_calls, with_typed
 from emberlens.session import join_small
 from emberlens.sources.tables import read_table
 
+# Columns that decide between deliveries equal in key, loaded_at and disposition.
+DEDUP_TIE_BREAK = [
+    c
+    for c in TYPED_COLUMNS
+    if c not in ("call_number", "unit_id", "loaded_at", "call_final_disposition")
+]
 # Columns a correction may change.
 CORRECTED_COLUMNS = ["call_final_disposition", "priority", "on_scene_ts"]
 
@@ -22,10 +28,14 @@ def call_log_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One current row per (call, unit): the latest delivery.
 
     Among rows loaded at the same time the greatest disposition wins (NULL
-    lowest); remaining ties are identical rows.
+    lowest). Remaining ties are normally identical copies; should they
+    differ, the remaining columns decide in ascending order, so the choice
+    is repeatable.
     """
     typed = typed_calls(spark, tables_dir).where(F.col("call_number").isNotNull())
-    order = [F.desc("loaded_at"), F.desc_nulls_last("call_final_disposition")]
+    order = [F.desc("loaded_at"), F.desc_nulls_last("call_final_disposition")] + [
+        F.asc_nulls_last(c) for c in DEDUP_TIE_BREAK
+    ]
     return latest_per_key(typed, ["call_number", "unit_id"], order).select(*TYPED_COLUMNS)
 
 
@@ -92,14 +102,15 @@ def call_size_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     dedup = call_log_dedup(spark, tables_dir)
     calls = dedup.groupBy("call_number").agg(
-        F.count(F.lit(1)).cast("int").alias("n_units"),
-        F.min(F.struct("unit_id", "call_type")).getField("call_type").alias("call_type"),
+        F.count("unit_id").cast("int").alias("n_units"),
+        F.min(_lowest_unit_first("call_type")).getField("call_type").alias("call_type"),
     )
     return calls.groupBy("call_type", "n_units").agg(F.count(F.lit(1)).alias("n_calls"))
 
 
 CALL_SIZE_HISTOGRAM_SQL = with_typed(DEDUP_SQL) + """,
-c AS (SELECT call_number, CAST(count(*) AS INTEGER) AS n_units, arg_min(call_type, unit_id) AS call_type
+c AS (SELECT call_number, CAST(count(DISTINCT unit_id) AS INTEGER) AS n_units,
+             arg_min_null(call_type, (unit_id IS NULL, unit_id)) AS call_type
       FROM dedup GROUP BY call_number)
 SELECT call_type, n_units, count(*) AS n_calls FROM c GROUP BY ALL"""
 
@@ -250,9 +261,14 @@ FROM (SELECT address, count(DISTINCT call_number) AS n_calls FROM dedup WHERE ad
 ORDER BY address_rank LIMIT 20"""
 
 
+def _lowest_unit_first(*cols: str):
+    """Struct ordering rows by unit id ascending, a missing unit id last."""
+    return F.struct(F.col("unit_id").isNull().alias("_no_unit"), "unit_id", *cols)
+
+
 def _calls_by_lowest_unit(dedup: DataFrame, cols: list[str]) -> DataFrame:
     """One row per call with the given columns of its lowest-unit row."""
-    best = F.min(F.struct("unit_id", *cols))
+    best = F.min(_lowest_unit_first(*cols))
     return dedup.groupBy("call_number").agg(best.alias("_r")).select(
         "call_number", *[F.col(f"_r.{c}").alias(c) for c in cols]
     )
@@ -271,7 +287,8 @@ def repeat_calls_same_address(
 
 
 REPEAT_CALLS_SAME_ADDRESS_SQL = with_typed(DEDUP_SQL) + """,
-c AS (SELECT call_number, arg_min(address, unit_id) AS address, arg_min(received_ts, unit_id) AS received_ts
+c AS (SELECT call_number, arg_min_null(address, (unit_id IS NULL, unit_id)) AS address,
+             arg_min_null(received_ts, (unit_id IS NULL, unit_id)) AS received_ts
       FROM dedup GROUP BY call_number),
 o AS (SELECT address, received_ts,
         lag(received_ts) OVER (PARTITION BY address ORDER BY received_ts, call_number) AS prev_ts

@@ -5,6 +5,7 @@ import math
 import os
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 TABLES = ("fire_calls", "call_updates", "call_drops", "neighborhoods", "stations")
@@ -22,6 +23,8 @@ def duck(tables_dir: str, sql: str) -> pd.DataFrame:
 def _norm(v):
     if v is None:
         return None
+    if isinstance(v, np.ndarray):
+        return tuple(_norm(x) for x in v.tolist())
     if isinstance(v, float):
         if math.isnan(v):
             return None
@@ -43,10 +46,16 @@ def _norm(v):
 def rows_of(pdf: pd.DataFrame, cols) -> list:
     out = []
     for rec in pdf[cols].itertuples(index=False, name=None):
-        out.append(tuple(_norm(None if (not isinstance(v, (list, tuple)) and pd.isna(v) is True) else v) for v in rec))
+        out.append(tuple(_norm(_missing_to_none(v)) for v in rec))
     return out
 
 
+def _missing_to_none(v):
+    if isinstance(v, (list, tuple, np.ndarray)):
+        return v
+    return None if pd.isna(v) is True else v
+
+
 def _key(t):
     return tuple((x is None, str(type(x)), x if x is not None else 0) for x in t)
 

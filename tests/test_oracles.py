@@ -2,10 +2,16 @@
 
 import pytest
 
-from emberlens.plans import frequency, ingest, operations, spatial, temporal
+from emberlens.plans import frequency, ingest, models, operations, spatial, temporal
 from tests.compare import assert_same
 
 CASES = {
+    "label_codes": (models.label_codes, models.LABEL_CODES_SQL),
+    "column_extrema": (models.column_extrema, models.COLUMN_EXTREMA_SQL),
+    "scale_columns": (models.scale_columns, models.SCALE_COLUMNS_SQL),
+    "model_feature_table": (models.model_feature_table, models.MODEL_FEATURE_TABLE_SQL),
+    "train_test_split": (models.train_test_split, models.TRAIN_TEST_SPLIT_SQL),
+    "prediction_accuracy": (models.prediction_accuracy, models.PREDICTION_ACCURACY_SQL),
     "call_log_load": (ingest.call_log_load, ingest.CALL_LOG_LOAD_SQL),
     "row_count": (ingest.row_count, ingest.ROW_COUNT_SQL),
     "calls_sql_view": (ingest.calls_sql_view, ingest.CALLS_SQL_VIEW_SQL),
