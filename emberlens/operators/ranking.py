@@ -36,3 +36,13 @@ def first_rows(df: DataFrame, n: int, order: list[Column], position_col: str = "
     """The first n rows in a repeatable order, numbered from 1."""
     top = df.orderBy(*order).limit(n)
     return top.withColumn(position_col, F.row_number().over(Window.orderBy(*order)).cast("int"))
+
+
+def keep_top_values(df: DataFrame, ranking: DataFrame, key: str, rank_col: str, k: int) -> DataFrame:
+    """Rows of ``df`` whose ``key`` is among the k best of a global ranking.
+
+    The ranking is cut to k rows before the semi join, so the broadcast
+    side is bounded by k whatever the size of the data.
+    """
+    top = ranking.where(F.col(rank_col) <= k).select(key)
+    return df.join(F.broadcast(top), key, "left_semi")

@@ -8,15 +8,14 @@ from pyspark.sql import functions as F
 from emberlens.ml import classification as clf
 from emberlens.ml.features import (
     ScalingStats,
-    class_names,
     extrema,
     feature_array,
     fit_scaling,
     keyed_split,
     label_table,
     name_of_class,
+    plan_labels,
     scaled,
-    with_labels,
 )
 from emberlens.operators.filters import labelled
 from emberlens.plans.base import typed_calls, with_typed
@@ -86,20 +85,17 @@ def model_rows(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, list[st
     statistics (fitted on all labelled calls).
     """
     typed = typed_calls(spark, tables_dir)
-    labels = label_table(typed)
-    names = class_names(labels)
-    calls = labelled(typed)
-    stats = fit_scaling(calls)
-    rows = with_labels(calls, labels).select(
+    plan = plan_labels(typed)
+    rows = labelled(typed).select(
         *ROW_ID,
         "hour",
-        feature_array(stats).alias("features"),
+        feature_array(plan.stats).alias("features"),
         F.col("call_type_group").alias("label_name"),
-        "label",
-        "label_code",
+        plan.label().alias("label"),
+        plan.label_code().cast("int").alias("label_code"),
         keyed_split(F.col("call_number")).alias("split"),
     )
-    return rows, names, stats
+    return rows, plan.names, plan.stats
 
 
 def model_feature_table(spark: SparkSession, tables_dir: str) -> DataFrame:
