@@ -202,7 +202,11 @@ FROM t"""
 
 
 def _three_model_predictions(spark, tables_dir, gbt_rounds: int) -> DataFrame:
-    """Predictions of the three classifiers on one shared split, tagged by model."""
+    """Predictions of the three classifiers on one shared split, tagged by model.
+
+    The models score the test rows in a single pass: each writes its own
+    prediction column, and the three columns are unpivoted into rows.
+    """
     train, test, names = _split_rows(spark, tables_dir)
     cols = ["features", "label", "label_code"]
     data = clf.as_vectors(train.select(*cols)).persist()
@@ -214,14 +218,22 @@ def _three_model_predictions(spark, tables_dir, gbt_rounds: int) -> DataFrame:
         ]
     finally:
         data.unpersist()
-    tagged = [
-        _predict_names(m, test, names).withColumn("model", F.lit(name))
-        for name, m in zip(MODEL_NAMES, models)
-    ]
-    out = tagged[0]
-    for t in tagged[1:]:
-        out = out.unionByName(t)
-    return out
+    scored = clf.as_vectors(test.select(*ROW_ID, "label_name", "features"))
+    for i, m in enumerate(models):
+        m.setPredictionCol(f"_p{i}")
+        if hasattr(m, "setProbabilityCol"):
+            m.setRawPredictionCol(f"_raw{i}").setProbabilityCol(f"_prob{i}")
+        scored = m.transform(scored)
+    cells = F.array(
+        *[
+            F.struct(
+                F.lit(name).alias("model"),
+                name_of_class(F.col(f"_p{i}"), names).alias("prediction_name"),
+            )
+            for i, name in enumerate(MODEL_NAMES)
+        ]
+    )
+    return scored.select(*ROW_ID, "label_name", F.inline(cells))
 
 
 def call_group_model_comparison(
