@@ -56,7 +56,3 @@ def is_blank(c) -> Column:
     """True for a non-null value that is empty or only white space."""
     return _col(c).rlike(BLANK_PATTERN)
 
-
-def epoch_seconds(c) -> Column:
-    """Seconds since the epoch of a timestamp, as a 64-bit integer."""
-    return F.unix_seconds(_col(c))

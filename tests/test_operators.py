@@ -74,3 +74,12 @@ def test_read_call_csv_binds_titles(spark, tmp_path):
     assert rows[0]["unit_id"] == "E01" and rows[0]["call_number"] == "100"
     assert rows[0]["address"] == "1 Main St, Rear" and rows[0]["received_dttm"] is None
     assert rows[1]["call_number"] is None
+
+
+def test_random_split_is_disjoint_and_complete(spark):
+    from emberlens.ml.features import random_split
+
+    df = spark.range(1000)
+    train, test = random_split(df, 0.7, seed=7)
+    assert train.count() + test.count() == 1000
+    assert train.intersect(test).count() == 0
