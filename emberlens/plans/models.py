@@ -302,3 +302,31 @@ def call_group_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
     saved = load_call_group_model(spark, model_dir)
     scored = score_calls(saved, call_csv_ingest(spark, tables_dir))
     return scored.select("file_name", "line_no", "prediction_name")
+
+
+# Names of the classifier features, in vector order.
+FEATURE_NAMES = ["x_scaled", "y_scaled", "hour_scaled", "month"]
+
+
+def call_group_feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much each place-and-time feature drives the tree and the forest.
+
+    Both models are fitted on the shared training rows; their impurity-based
+    importances (summing to 1 per model) show whether place or time decides
+    a call's predicted group.
+    """
+    train, _, _ = _split_rows(spark, tables_dir)
+    data = clf.as_vectors(train.select("features", "label")).persist()
+    try:
+        fitted = [
+            ("decision_tree", clf.decision_tree().fit(data)),
+            ("random_forest", clf.random_forest().fit(data)),
+        ]
+    finally:
+        data.unpersist()
+    rows = [
+        (name, feature, float(model.featureImportances[i]))
+        for name, model in fitted
+        for i, feature in enumerate(FEATURE_NAMES)
+    ]
+    return spark.createDataFrame(rows, "model string, feature string, importance double")

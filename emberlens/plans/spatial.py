@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -231,6 +231,7 @@ def station_site_candidates(
 
 __all__ = [
     "FIRE_TYPES",
+    "area_cluster_mix",
     "density_map",
     "fire_hotspot_clusters",
     "haversine_km",
@@ -242,3 +243,29 @@ __all__ = [
     "station_coverage",
     "station_site_candidates",
 ]
+
+
+def area_cluster_mix(spark: SparkSession, tables_dir: str, k: int = 5, seed: int = 1) -> DataFrame:
+    """Per neighborhood, its located non-medical calls and places by fire-type cluster.
+
+    Shows planners which kind of problem place dominates each area. Calls
+    are reduced to (area, place) counts before joining the place clusters,
+    so the join is between two place-level tables.
+    """
+    points = _location_features(spark, tables_dir).persist()
+    fit = _fit_fire_clusters(points, k, seed)
+    points.unpersist()
+    clusters = assign(points, FEATURE_COLS, fit.centers).select("x", "y", "cluster")
+    nm = non_medical_calls(spark, tables_dir).where(
+        F.col("x").isNotNull() & F.col("y").isNotNull()
+    )
+    per_place = nm.groupBy("neighborhood", "x", "y").agg(F.count(F.lit(1)).alias("n"))
+    mix = (
+        per_place.join(clusters, ["x", "y"])
+        .groupBy("neighborhood", "cluster")
+        .agg(F.count(F.lit(1)).alias("n_locations"), F.sum("n").alias("n_calls"))
+    )
+    share = F.col("n_calls") / F.sum("n_calls").over(Window.partitionBy("neighborhood"))
+    return mix.withColumn("share", share).select(
+        "neighborhood", "cluster", "n_locations", "n_calls", "share"
+    )

@@ -90,3 +90,13 @@ def test_k_sweep_covers_each_k(spark, sf001):
     sweep = spatial.kmeans_k_sweep(spark, sf001, k_values=range(2, 5)).toPandas()
     assert list(sweep.k) == [2, 3, 4]
     assert (sweep.cost >= 0).all()
+
+
+def test_area_cluster_mix_adds_up(spark, sf001, fit):
+    _, assigned = fit
+    mix = spatial.area_cluster_mix(spark, sf001).toPandas()
+    counts = spatial.location_counts(spark, sf001).toPandas().dropna(subset=["x", "y"])
+    assert mix.n_calls.sum() == counts.n_calls.sum()
+    shares = mix.groupby(mix.neighborhood.fillna("<none>")).share.sum()
+    assert np.allclose(shares, 1.0)
+    assert set(mix.cluster) <= set(assigned.cluster)

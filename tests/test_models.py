@@ -83,3 +83,11 @@ def test_keyed_split_keeps_calls_together(spark, sf001):
     assert sides.where("n > 1").count() == 0
     share = split.where("split = 'train'").count() / split.count()
     assert 0.65 < share < 0.75
+
+
+def test_feature_importances_sum_to_one(spark, sf001):
+    imp = models.call_group_feature_importance(spark, sf001).toPandas()
+    assert set(imp.feature) == set(models.FEATURE_NAMES)
+    for _, part in imp.groupby("model"):
+        assert abs(part.importance.sum() - 1.0) < 1e-6
+        assert (part.importance >= 0).all()
