@@ -19,7 +19,7 @@ def call_volume_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     The yearly total is projected with a least-squares line through the
     last ``TREND_YEARS`` yearly totals (floored at zero) and spread over the
     months by the area's monthly shares over the last ``SEASON_YEARS``
-    years. Everything is aggregated per area first, so the model works on
+    years (evenly when the area had no calls in those years). Everything is aggregated per area first, so the model works on
     a few rows per area whatever the call volume.
 
     Columns: neighborhood, year, month, n_calls_forecast, recent_mean,
@@ -61,14 +61,22 @@ def call_volume_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     recent = monthly.where(F.col("year") > last_year - SEASON_YEARS)
     season = recent.groupBy("neighborhood", "month").agg(F.sum("n").alias("n_month"))
     totals = recent.groupBy("neighborhood").agg(F.sum("n").alias("n_recent"))
-    grid = totals.select(
-        "neighborhood", "n_recent", F.explode(F.sequence(F.lit(1), F.lit(12))).alias("month")
+    # Every area with history in the trend window gets twelve months; an area
+    # without calls in the season window spreads its trend evenly.
+    grid = trend.select(
+        "neighborhood", F.explode(F.sequence(F.lit(1), F.lit(12))).alias("month")
     )
-    profile = grid.join(season, ["neighborhood", "month"], "left").select(
-        "neighborhood",
-        "month",
-        (F.coalesce(F.col("n_month"), F.lit(0)) / F.col("n_recent")).alias("share"),
-        (F.coalesce(F.col("n_month"), F.lit(0)) / F.lit(float(SEASON_YEARS))).alias("recent_mean"),
+    n_month = F.coalesce(F.col("n_month"), F.lit(0))
+    share = F.when(F.col("n_recent").isNull(), F.lit(1.0 / 12)).otherwise(n_month / F.col("n_recent"))
+    profile = (
+        grid.join(totals, "neighborhood", "left")
+        .join(season, ["neighborhood", "month"], "left")
+        .select(
+            "neighborhood",
+            "month",
+            share.alias("share"),
+            (n_month / F.lit(float(SEASON_YEARS))).alias("recent_mean"),
+        )
     )
     return profile.join(trend, "neighborhood").select(
         "neighborhood",

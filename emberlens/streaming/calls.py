@@ -217,7 +217,7 @@ def _alert_step(key, batches, state):
         )
     state.update((n, first3, alerted))
     close_ms = int(pd.Timestamp(day).value // 1_000_000) + HOTSPOT_GRACE_HOURS * 3_600_000
-    state.setTimeoutTimestamp(close_ms + 1)
+    state.setTimeoutTimestamp(max(close_ms, state.getCurrentWatermarkMs()) + 1)
 
 
 def hotspot_alerts_stream(

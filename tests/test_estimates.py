@@ -80,3 +80,22 @@ def test_scan_reads_only_needed_columns(spark, sf001):
 def test_latest_row_uses_partial_group_limit(spark, sf001):
     text = _plan(operations.call_log_dedup(spark, sf001))
     assert "WindowGroupLimit" in text
+
+
+def test_forecast_trend_matches_least_squares(spark, sf001):
+    fc = forecast.call_volume_forecast(spark, sf001).toPandas()
+    nm = frequency.non_medical_call_rows(spark, sf001).toPandas().dropna(subset=["neighborhood", "year"])
+    last = int(nm.year.max())
+    target = int(fc.year.iloc[0])
+    assert target == last + 1
+    recent = nm[nm.year > last - forecast.TREND_YEARS]
+    for area, part in recent.groupby("neighborhood"):
+        yearly = part.groupby("year").size()
+        xs, ys = yearly.index.to_numpy(dtype=float), yearly.to_numpy(dtype=float)
+        if len(xs) >= 2:
+            slope, icpt = np.polyfit(xs, ys, 1)
+            want = max(0.0, slope * target + icpt)
+        else:
+            want = ys.mean()
+        got = fc[fc.neighborhood == area].trend_total.iloc[0]
+        assert math.isclose(got, want, rel_tol=1e-6, abs_tol=1e-6)
