@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from emberlens.operators.filters import non_medical
 from emberlens.operators.typing import type_calls
+from emberlens.session import spread_small_input
 from emberlens.sources.tables import read_table
 
 
 def typed_calls(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The raw call log typed: parsed times, calendar parts, numbers, coordinates."""
-    return type_calls(read_table(spark, tables_dir, "fire_calls"))
+    return type_calls(spread_small_input(read_table(spark, tables_dir, "fire_calls")))
 
 
 def non_medical_calls(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -70,3 +70,20 @@ def collect_bounded(df: DataFrame, max_rows: int) -> list:
     if len(rows) > max_rows:
         raise ValueError(f"expected at most {max_rows} rows to collect, got more")
     return rows
+
+
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spread an input read in fewer tasks than the cluster has cores.
+
+    A table stored as one large row group is scanned by a single task, so
+    its parsing would not run in parallel. Only then the rows are dealt
+    round-robin over the cluster's default parallelism; an input that is
+    already split into enough scan tasks is returned unchanged.
+    """
+    spark = df.sparkSession
+    try:
+        target = spark.sparkContext.defaultParallelism
+        n = df.rdd.getNumPartitions()
+    except Exception:
+        return df
+    return df.repartition(target) if n < target else df
