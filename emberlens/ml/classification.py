@@ -49,9 +49,24 @@ def boosted_trees(n_classes: int, seed: int = SEED, rounds: int = 20, step: floa
     return OneVsRest(classifier=gbt, featuresCol="features", labelCol="label", parallelism=4)
 
 
+# Smallest share of the training rows a regression-tree child may hold.
+MIN_LEAF_FRACTION = 0.02
+
+
 def regression_tree(label_col: str = "label_code", seed: int = SEED) -> DecisionTreeRegressor:
+    """Depth-5 squared-error tree on the numeric label code.
+
+    The codes carry little ordinal signal, so small leaves fit noise and the
+    tree can predict worse than the mean on new calls. Each child keeps at
+    least ``MIN_LEAF_FRACTION`` of the training rows, a limit relative to
+    the data size that holds at any scale.
+    """
     return DecisionTreeRegressor(
-        featuresCol="features", labelCol=label_col, maxDepth=MAX_DEPTH, seed=seed
+        featuresCol="features",
+        labelCol=label_col,
+        maxDepth=MAX_DEPTH,
+        seed=seed,
+        minWeightFractionPerNode=MIN_LEAF_FRACTION,
     )
 
 
