@@ -59,16 +59,48 @@ def fit_kmeans(
     if weight_col:
         km = km.setWeightCol(weight_col)
     model = km.fit(data)
-    centers = sorted(tuple(float(v) for v in c) for c in model.clusterCenters())
+    centers = [tuple(float(v) for v in c) for c in model.clusterCenters()]
     summary = model.summary
+    n_iter = summary.numIter
+    if not weight_col:
+        centers, n_iter = _settle(points, feature_cols, centers, n_iter, max_iter)
     return KMeansFit(
-        centers=centers,
-        n_iter=summary.numIter,
+        centers=sorted(centers),
+        n_iter=n_iter,
         cost=float(summary.trainingCost),
-        hit_round_limit=summary.numIter >= max_iter,
+        hit_round_limit=n_iter >= max_iter,
     )
 
 
+def _settle(points: DataFrame, feature_cols: list[str], centers, n_iter: int, max_iter: int):
+    """Finish Lloyd rounds until the assignment no longer changes.
+
+    The fit stops once centers move less than the tolerance; a point on a
+    boundary can then still switch clusters against the final centers.
+    Remaining rounds (within the same round limit) move each center to the
+    mean of the points nearest to it until that is a fixed point, so every
+    center is the mean of exactly the points assigned to it. Each round is
+    one aggregation over the points, collecting k means.
+    """
+    while n_iter < max_iter:
+        means = (
+            assign(points, feature_cols, centers)
+            .groupBy("cluster")
+            .agg(*[F.avg(F.col(c).cast("double")).alias(c) for c in feature_cols])
+            .collect()
+        )
+        moved = list(centers)
+        for r in means:
+            moved[r["cluster"]] = tuple(float(r[c]) for c in feature_cols)
+        if all(
+            abs(a - b) <= 1e-12 * max(1.0, abs(a)) for old, new in zip(centers, moved) for a, b in zip(old, new)
+        ):
+            break
+        centers = moved
+        n_iter += 1
+    return centers, n_iter
+
+
 def nearest_center(feature_cols: list[str], centers: list[tuple[float, ...]]) -> Column:
     """Struct ``(distance, cluster)`` of the nearest center; ties to the lower cluster.
 
