@@ -131,13 +131,84 @@ def dedup_stream(
     return spark.read.parquet(paths.table("distinct_calls"))
 
 
-_HOURLY_SCHEMA = T.StructType(
-    [
-        T.StructField("window_start", T.TimestampType()),
-        T.StructField("call_type", T.StringType()),
-        T.StructField("n_calls", T.LongType()),
-    ]
-)
+_HOURLY_FIELDS = [
+    T.StructField("window_start", T.TimestampType()),
+    T.StructField("call_type", T.StringType()),
+    T.StructField("n_calls", T.LongType()),
+]
+
+
+def _with_field(fields, name: str) -> T.StructType:
+    return T.StructType(list(fields) + [T.StructField(name, T.LongType())])
+
+
+def _partials(spark: SparkSession, paths: StreamPaths) -> DataFrame:
+    return spark.read.schema(_with_field(_HOURLY_FIELDS, "batch_id")).parquet(
+        paths.table("partial_counts")
+    )
+
+
+def _last_compaction(spark: SparkSession, paths: StreamPaths):
+    try:
+        compacted = spark.read.schema(_with_field(_HOURLY_FIELDS, "through_batch")).parquet(
+            paths.table("compacted_counts")
+        )
+        return compacted.agg(F.max("through_batch")).collect()[0][0]
+    except Exception:
+        return None
+
+
+def _counts_upto(spark: SparkSession, paths: StreamPaths, upto=None) -> DataFrame:
+    """Latest compaction plus the partials after it, up to batch ``upto``."""
+    cols = ["window_start", "call_type", "n_calls"]
+    partials = _partials(spark, paths)
+    if upto is not None:
+        partials = partials.where(F.col("batch_id") <= upto)
+    through = _last_compaction(spark, paths)
+    parts = partials.select(*cols)
+    if through is not None:
+        compacted = spark.read.schema(_with_field(_HOURLY_FIELDS, "through_batch")).parquet(
+            paths.table("compacted_counts")
+        )
+        parts = (
+            compacted.where(F.col("through_batch") == through)
+            .select(*cols)
+            .unionByName(partials.where(F.col("batch_id") > through).select(*cols))
+        )
+    return parts.groupBy("window_start", "call_type").agg(
+        F.sum("n_calls").cast("bigint").alias("n_calls")
+    )
+
+
+def hourly_counts_table(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Current hourly counts of a stream's output folder.
+
+    The latest compaction (if any) plus the partial counts of the batches
+    written after it, added per (hour, type).
+    """
+    return _counts_upto(spark, StreamPaths(out_dir))
+
+
+def compact_hourly_counts(spark: SparkSession, out_dir: str) -> int | None:
+    """Fold the per-batch partial counts into one compacted version.
+
+    Writes the counts through the last finished batch under
+    ``through_batch=<batch id>``; readers then add only later partials, so
+    a stream may keep running while this job compacts. Rerunning with no
+    new batches leaves the latest version as it is. Returns the last batch id folded
+    in.
+    """
+    paths = StreamPaths(out_dir)
+    last = _partials(spark, paths).agg(F.max("batch_id")).collect()[0][0]
+    if last is None:
+        return None
+    if _last_compaction(spark, paths) == last:
+        return int(last)
+    snapshot = _counts_upto(spark, paths, upto=last)
+    snapshot.write.mode("overwrite").parquet(
+        f"{paths.table('compacted_counts')}/through_batch={last}"
+    )
+    return int(last)
 
 
 def hourly_type_counts_stream(
@@ -151,7 +222,8 @@ def hourly_type_counts_stream(
     own table. Replaying a batch overwrites its own folder, so nothing is
     counted twice; the final counts add the partials of all batches.
 
-    Returns ``(counts, late_rows)``.
+    Returns ``(counts, late_rows)``; ``compact_hourly_counts`` folds the
+    partials of a long-running stream into one version.
     """
     paths = StreamPaths(out_dir)
     typed = type_calls(read_calls_stream(spark, source_dir, files_per_batch)).where(
@@ -181,12 +253,7 @@ def hourly_type_counts_stream(
             batch.unpersist()
 
     _run(flagged.writeStream.foreachBatch(write_batch), paths.checkpoint)
-    partials = spark.read.schema(
-        _HOURLY_SCHEMA.add("batch_id", T.LongType())
-    ).parquet(paths.table("partial_counts"))
-    counts = partials.groupBy("window_start", "call_type").agg(
-        F.sum("n_calls").cast("bigint").alias("n_calls")
-    )
+    counts = hourly_counts_table(spark, out_dir)
     late_schema = typed.schema.add("batch_id", T.LongType())
     late = spark.read.schema(late_schema).parquet(paths.table("late_rows")).drop("batch_id")
     return counts, late

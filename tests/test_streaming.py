@@ -92,3 +92,28 @@ def test_hotspot_alerts_match_batch(spark, sf0001, folders):
 def test_typing_is_shared_with_batch(spark, sf0001):
     raw = spark.read.parquet(os.path.join(sf0001, "fire_calls.parquet"))
     _same_multiset(type_calls(raw), typed_calls(spark, sf0001))
+
+
+def test_compacted_hourly_counts_stay_exact(spark, sf0001, folders):
+    landing, out = folders
+    _land(spark, sf0001, landing, first=0, last=3)
+    streams.hourly_type_counts_stream(spark, landing, out)
+    first = streams.compact_hourly_counts(spark, out)
+    assert streams.compact_hourly_counts(spark, out) == first
+    _land(spark, sf0001, landing, first=3)
+    counts, _ = streams.hourly_type_counts_stream(spark, landing, out)
+    before = counts.collect()
+    assert streams.compact_hourly_counts(spark, out) > first
+    after = streams.hourly_counts_table(spark, out)
+    typed = typed_calls(spark, sf0001).where(F.col("received_ts").isNotNull())
+    start = F.date_trunc("hour", "received_ts")
+    is_late = F.col("loaded_at") > start + F.expr("INTERVAL 25 HOURS")
+    want = (
+        typed.where(~is_late)
+        .groupBy(start.alias("window_start"), "call_type")
+        .agg(F.count(F.lit(1)).alias("n_calls"))
+    )
+    _same_multiset(after, want)
+    from collections import Counter
+
+    assert Counter(map(tuple, before)) == Counter(map(tuple, after.collect()))
