@@ -14,6 +14,7 @@ from emberlens.functions.parsing import (
 )
 from emberlens.operators.ranking import first_rows
 from emberlens.plans.base import TYPED_SELECT_SQL, typed_calls, with_typed
+from emberlens.session import spread_small_input
 from emberlens.sources.tables import read_table
 
 # Name under which the typed call table is exposed to SQL.
@@ -91,7 +92,7 @@ def field_validity_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     All columns are checked in one pass: a single aggregation with a
     conditional count per column and outcome, then unpivoted to rows.
     """
-    raw = read_table(spark, tables_dir, "fire_calls")
+    raw = spread_small_input(read_table(spark, tables_dir, "fire_calls"))
     aggs = [F.count(F.lit(1)).alias("n_rows")]
     for name, rule in _VALIDITY_RULES.items():
         c = F.col(name)
