@@ -117,3 +117,13 @@ def test_compacted_hourly_counts_stay_exact(spark, sf0001, folders):
     from collections import Counter
 
     assert Counter(map(tuple, before)) == Counter(map(tuple, after.collect()))
+
+
+def test_streams_on_odd_tables(spark, odd, folders):
+    landing, out = folders
+    _land(spark, odd, landing)
+    final = streams.dedup_stream(spark, landing, out + "/dedup")
+    typed = typed_calls(spark, odd)
+    _same_multiset(final, typed.dropDuplicates().select(*streams.DEDUP_OUTPUT_COLUMNS))
+    alerts = streams.hotspot_alerts_stream(spark, landing, out + "/alerts")
+    _same_multiset(alerts, streams.hotspot_alerts_batch(typed))
