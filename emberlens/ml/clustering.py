@@ -1,8 +1,9 @@
 """K-means over aggregated points, with repeatable fits and exact assignment.
 
 Spark ML fits the centers. The layout of the fit input is fixed (hash
-partitioned on the point's coordinates and sorted within partitions) so a
-seed gives the same centers for any layout of the source files. Clusters
+partitioned on the point's coordinates into a number of partitions set by
+the number of points, and sorted within partitions) so a seed gives the
+same centers for any layout of the source files and any cluster settings. Clusters
 are renumbered by their center vectors, and points are assigned with
 plain column expressions against those centers, so assignments follow
 exactly from the reported centers.
@@ -29,11 +30,17 @@ class KMeansFit:
     hit_round_limit: bool
 
 
+# Points per partition of the fit input. The partition count follows from
+# the number of points alone, so a seed gives the same centers on any
+# cluster, whatever its shuffle settings.
+POINTS_PER_PARTITION = 100_000
+
+
 def _fit_input(
     points: DataFrame, feature_cols: list[str], order_cols: list[str], weight_col: str | None
 ) -> DataFrame:
-    spark = points.sparkSession
-    n_parts = int(spark.conf.get("spark.sql.shuffle.partitions", "8"))
+    n_points = points.count()
+    n_parts = max(1, -(-n_points // POINTS_PER_PARTITION))
     cols = [F.col(c).cast("double") for c in feature_cols]
     keep = list(dict.fromkeys(feature_cols + order_cols + ([weight_col] if weight_col else [])))
     laid_out = points.select(*keep).repartition(n_parts, *order_cols).sortWithinPartitions(*order_cols)
