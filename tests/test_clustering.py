@@ -100,3 +100,19 @@ def test_area_cluster_mix_adds_up(spark, sf001, fit):
     shares = mix.groupby(mix.neighborhood.fillna("<none>")).share.sum()
     assert np.allclose(shares, 1.0)
     assert set(mix.cluster) <= set(assigned.cluster)
+
+
+def test_fit_ignores_shuffle_settings(spark, sf001):
+    from emberlens.ml.clustering import fit_kmeans
+
+    points = spatial.location_type_matrix(spark, sf001).persist()
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        fits = []
+        for n in ("3", "11"):
+            spark.conf.set("spark.sql.shuffle.partitions", n)
+            fits.append(fit_kmeans(points, spatial.FEATURE_COLS, 5, 1, order_cols=["x", "y"]).centers)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+        points.unpersist()
+    assert np.allclose(np.array(fits[0]), np.array(fits[1]))
