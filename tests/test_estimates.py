@@ -99,3 +99,16 @@ def test_forecast_trend_matches_least_squares(spark, sf001):
             want = ys.mean()
         got = fc[fc.neighborhood == area].trend_total.iloc[0]
         assert math.isclose(got, want, rel_tol=1e-6, abs_tol=1e-6)
+
+
+def test_no_pair_producing_joins(spark, sf001):
+    for plan in (
+        spatial.station_coverage(spark, sf001),
+        frequency.area_type_matrix(spark, sf001),
+        frequency.area_hour_matrix(spark, sf001),
+        spatial.location_type_matrix(spark, sf001),
+    ):
+        text = _plan(plan)
+        assert "CartesianProduct" not in text
+        assert "NestedLoopJoin" not in text
+        assert "Join" not in text
