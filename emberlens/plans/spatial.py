@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from emberlens.functions.geo import haversine_km, nearest_point
+from emberlens.functions.geo import nearest_point
 from emberlens.ml.clustering import assign, fit_kmeans, silhouette
 from emberlens.operators.filters import in_map_band
 from emberlens.plans.base import NON_MEDICAL_SQL, non_medical_calls, with_typed
@@ -234,7 +234,6 @@ __all__ = [
     "area_cluster_mix",
     "density_map",
     "fire_hotspot_clusters",
-    "haversine_km",
     "kmeans_assign",
     "kmeans_centers",
     "kmeans_k_sweep",
