@@ -2,10 +2,11 @@
 
 import pytest
 
-from emberlens.plans import frequency, ingest, models, operations, spatial, temporal
+from emberlens.plans import drops, frequency, ingest, models, operations, spatial, temporal
 from tests.compare import assert_same
 
 CASES = {
+    "call_drop_header_audit": (drops.call_drop_header_audit, drops.CALL_DROP_HEADER_AUDIT_SQL),
     "label_codes": (models.label_codes, models.LABEL_CODES_SQL),
     "column_extrema": (models.column_extrema, models.COLUMN_EXTREMA_SQL),
     "scale_columns": (models.scale_columns, models.SCALE_COLUMNS_SQL),
