@@ -22,12 +22,12 @@ def non_medical_calls(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # DuckDB statement of the typing rules, as a common table expression named
 # ``typed`` over the raw ``fire_calls`` view. Used to test the Spark plans.
-_TS = (
+TIMESTAMP_SQL = (
     "CASE WHEN regexp_full_match({c}, "
     "'[0-9]{{2}}/[0-9]{{2}}/[0-9]{{4}} (0[1-9]|1[0-2]):[0-5][0-9]:[0-5][0-9] [AaPp][Mm]') "
     "THEN try_strptime({c}, '%m/%d/%Y %I:%M:%S %p') END"
 )
-_XY = (
+COORD_SQL = (
     "CASE WHEN regexp_full_match({c}, '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?') "
     "THEN CAST(TRY_CAST({c} AS FLOAT) AS DOUBLE) END"
 )
@@ -36,15 +36,15 @@ TYPED_SELECT_SQL = f"""
     unit_id, incident_number, call_type, call_type_group,
     CASE WHEN regexp_full_match(call_date, '[0-9]{{2}}/[0-9]{{2}}/[0-9]{{4}}')
          THEN CAST(try_strptime(call_date, '%m/%d/%Y') AS DATE) END AS call_date,
-    {_TS.format(c="received_dttm")} AS received_ts,
-    {_TS.format(c="dispatch_dttm")} AS dispatch_ts,
-    {_TS.format(c="on_scene_dttm")} AS on_scene_ts,
+    {TIMESTAMP_SQL.format(c="received_dttm")} AS received_ts,
+    {TIMESTAMP_SQL.format(c="dispatch_dttm")} AS dispatch_ts,
+    {TIMESTAMP_SQL.format(c="on_scene_dttm")} AS on_scene_ts,
     call_final_disposition, priority, unit_type, address, zipcode, battalion, station_area, neighborhood,
-    {_XY.format(c="x")} AS x,
-    {_XY.format(c="y")} AS y,
-    CAST(year({_TS.format(c="received_dttm")}) AS INTEGER) AS year,
-    CAST(month({_TS.format(c="received_dttm")}) AS INTEGER) AS month,
-    CAST(hour({_TS.format(c="received_dttm")}) AS INTEGER) AS hour,
+    {COORD_SQL.format(c="x")} AS x,
+    {COORD_SQL.format(c="y")} AS y,
+    CAST(year({TIMESTAMP_SQL.format(c="received_dttm")}) AS INTEGER) AS year,
+    CAST(month({TIMESTAMP_SQL.format(c="received_dttm")}) AS INTEGER) AS month,
+    CAST(hour({TIMESTAMP_SQL.format(c="received_dttm")}) AS INTEGER) AS hour,
     CAST(loaded_at AS TIMESTAMP) AS loaded_at"""
 TYPED_CALLS_SQL = f"typed AS (SELECT {TYPED_SELECT_SQL}\n  FROM fire_calls)"
 

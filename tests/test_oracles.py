@@ -6,6 +6,8 @@ from emberlens.plans import drops, frequency, ingest, models, operations, spatia
 from tests.compare import assert_same
 
 CASES = {
+    "call_drop_quarantine": (drops.call_drop_quarantine, drops.CALL_DROP_QUARANTINE_SQL),
+    "call_csv_ingest": (drops.call_csv_ingest, drops.CALL_CSV_INGEST_SQL),
     "call_drop_header_audit": (drops.call_drop_header_audit, drops.CALL_DROP_HEADER_AUDIT_SQL),
     "label_codes": (models.label_codes, models.LABEL_CODES_SQL),
     "column_extrema": (models.column_extrema, models.COLUMN_EXTREMA_SQL),
