@@ -167,12 +167,11 @@ def find_passages(
     compile_block()
     found = docs.withColumn("_hits", F.array(*hits)) if len(hits) > 1 else docs.withColumn("_hits", hits[0])
     if len(hits) > 1:
-        found = found.withColumn("_hits", merge_blocks(F.col("_hits")))
+        found = found.withColumn("_hits", F.arrow_udf(merge_blocks, HITS)("_hits"))
     cols = {c: F.col(f"_hits.{c}") for c in ("n_words", "n_hit", "items", "spans")}
     return put(found, cols).drop("_hits")
 
 
-@F.arrow_udf(HITS)
 def merge_blocks(found: pa.Array) -> pa.Array:
     """Join what the blocks of items found in one document."""
     rows = []
