@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberlens.plans.base import non_medical_calls
+from emberlens.session import stored
 
 # Years of history the yearly trend is fitted on.
 TREND_YEARS = 5
@@ -19,8 +20,9 @@ def call_volume_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     The yearly total is projected with a least-squares line through the
     last ``TREND_YEARS`` yearly totals (floored at zero) and spread over the
     months by the area's monthly shares over the last ``SEASON_YEARS``
-    years (evenly when the area had no calls in those years). Everything is aggregated per area first, so the model works on
-    a few rows per area whatever the call volume.
+    years (evenly when the area had no calls in those years). A last year that
+    the log covers only in part is left out. The log is read once, for its
+    monthly counts; the model works on a few rows per area.
 
     Columns: neighborhood, year, month, n_calls_forecast, recent_mean,
     trend_total.
@@ -28,28 +30,29 @@ def call_volume_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     nm = non_medical_calls(spark, tables_dir).where(
         F.col("neighborhood").isNotNull() & F.col("year").isNotNull()
     )
-    monthly = nm.groupBy("neighborhood", "year", "month").agg(F.count(F.lit(1)).alias("n"))
-    last_year = monthly.agg(F.max("year")).collect()[0][0]
-    if last_year is None:
+    counts = nm.groupBy("neighborhood", "year", "month").agg(F.count(F.lit(1)).alias("n"))
+    monthly = stored(counts, "monthly_counts")
+    span = monthly.agg(F.min("year"), F.max(F.struct("year", "month"))).first()
+    if span[0] is None:
         return spark.createDataFrame(
             [],
             "neighborhood string, year int, month int, n_calls_forecast double, "
             "recent_mean double, trend_total double",
         )
-    target = last_year + 1
+    first_year, (latest_year, latest_month) = span
+    target = latest_year + 1
+    # A log that ends before December holds only a part of its last year.
+    last_year = latest_year if latest_month == 12 or latest_year == first_year else latest_year - 1
+    monthly = monthly.where(F.col("year") <= last_year)
 
-    yearly = (
-        monthly.where(F.col("year") > last_year - TREND_YEARS)
-        .groupBy("neighborhood", "year")
-        .agg(F.sum("n").cast("double").alias("t"))
-    )
+    # An area without calls in a year had none: the year counts as 0.
+    years = [float(y) for y in range(max(first_year, last_year - TREND_YEARS + 1), last_year + 1)]
     yr = F.col("year").cast("double")
-    fit = yearly.groupBy("neighborhood").agg(
-        F.count(F.lit(1)).alias("k"),
-        F.sum(yr).alias("sx"),
-        F.sum(F.col("t")).alias("sy"),
-        F.sum(yr * yr).alias("sxx"),
-        F.sum(yr * F.col("t")).alias("sxy"),
+    fit = (
+        monthly.where(F.col("year") >= years[0])
+        .groupBy("neighborhood")
+        .agg(F.sum("n").cast("double").alias("sy"), F.sum(yr * F.col("n")).alias("sxy"))
+        .withColumns({"k": F.lit(float(len(years))), "sx": F.lit(sum(years)), "sxx": F.lit(sum(y * y for y in years))})
     )
     denom = F.col("k") * F.col("sxx") - F.col("sx") * F.col("sx")
     slope = F.when(denom != 0, (F.col("k") * F.col("sxy") - F.col("sx") * F.col("sy")) / denom)

@@ -14,7 +14,7 @@ from emberlens.functions.parsing import (
 )
 from emberlens.operators.ranking import first_rows
 from emberlens.plans.base import TYPED_SELECT_SQL, typed_calls, with_typed
-from emberlens.session import spread_small_input
+from emberlens.session import stored
 from emberlens.sources.tables import read_table
 
 # Name under which the typed call table is exposed to SQL.
@@ -22,12 +22,12 @@ TYPED_VIEW = "fire_calls_typed"
 
 
 def call_log_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Type the raw call log into the table every analysis reads.
+    """Type the raw call log and store it as the typed call table.
 
     One output row per raw row; repeated rows and rows with unparseable
     values stay, with NULL where a value does not parse.
     """
-    return typed_calls(spark, tables_dir)
+    return stored(typed_calls(spark, tables_dir), "typed_calls")
 
 
 CALL_LOG_LOAD_SQL = with_typed() + "SELECT * FROM typed"
@@ -92,7 +92,7 @@ def field_validity_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     All columns are checked in one pass: a single aggregation with a
     conditional count per column and outcome, then unpivoted to rows.
     """
-    raw = spread_small_input(read_table(spark, tables_dir, "fire_calls"))
+    raw = read_table(spark, tables_dir, "fire_calls")
     aggs = [F.count(F.lit(1)).alias("n_rows")]
     for name, rule in _VALIDITY_RULES.items():
         c = F.col(name)

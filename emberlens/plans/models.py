@@ -19,6 +19,8 @@ from emberlens.ml.features import (
 )
 from emberlens.operators.filters import labelled
 from emberlens.plans.base import typed_calls, with_typed
+from emberlens.plans.drops import call_csv_ingest
+from emberlens.session import new_work_path, stored
 
 ROW_ID = ["call_number", "unit_id", "received_ts"]
 # Names of the compared classifiers, in report order.
@@ -239,11 +241,12 @@ def _three_model_predictions(spark, tables_dir, gbt_rounds: int) -> DataFrame:
 def call_group_model_comparison(
     spark: SparkSession, tables_dir: str, gbt_rounds: int = 20
 ) -> DataFrame:
-    """Test accuracy of the three classifiers trained on the same rows."""
+    """Store the test accuracy of the three classifiers trained on the same rows."""
     preds = _three_model_predictions(spark, tables_dir, gbt_rounds)
-    return accuracy_table(preds, ["model"]).select(
+    compared = accuracy_table(preds, ["model"]).select(
         "model", F.col("n_rows").alias("n_test"), "n_correct", "accuracy"
     )
+    return stored(compared, "model_comparison")
 
 
 def model_confusion_matrix(
@@ -293,15 +296,13 @@ def score_calls(saved, calls: DataFrame) -> DataFrame:
 
 
 def call_group_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Score newly ingested export lines with a saved call-group tree."""
-    from emberlens.plans.drops import call_csv_ingest
-    from emberlens.session import new_work_path
+    """Score newly ingested export lines with a saved call-group tree and store the scores."""
 
     model_dir = new_work_path(spark, "models")
     save_call_group_model(spark, tables_dir, model_dir)
     saved = load_call_group_model(spark, model_dir)
     scored = score_calls(saved, call_csv_ingest(spark, tables_dir))
-    return scored.select("file_name", "line_no", "prediction_name")
+    return stored(scored.select("file_name", "line_no", "prediction_name"), "call_scores")
 
 
 # Names of the classifier features, in vector order.

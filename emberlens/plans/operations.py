@@ -11,7 +11,7 @@ from emberlens.operators.ranking import top_by_count
 from emberlens.operators.timeline import count_close_followers
 from emberlens.operators.typing import TYPED_COLUMNS
 from emberlens.plans.base import DEDUP_SQL, typed_calls, with_typed
-from emberlens.session import join_small
+from emberlens.session import stored
 from emberlens.sources.tables import read_table
 
 # Columns that decide between deliveries equal in key, loaded_at and disposition.
@@ -24,19 +24,23 @@ DEDUP_TIE_BREAK = [
 CORRECTED_COLUMNS = ["call_final_disposition", "priority", "on_scene_ts"]
 
 
-def call_log_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+def current_calls(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One current row per (call, unit): the latest delivery.
 
     Among rows loaded at the same time the greatest disposition wins (NULL
     lowest). Remaining ties are normally identical copies; should they
-    differ, the remaining columns decide in ascending order, so the choice
-    is repeatable.
+    differ, a hash of the remaining columns decides, so the choice is
+    repeatable and only the columns that a job uses are shuffled.
     """
     typed = typed_calls(spark, tables_dir).where(F.col("call_number").isNotNull())
-    order = [F.desc("loaded_at"), F.desc_nulls_last("call_final_disposition")] + [
-        F.asc_nulls_last(c) for c in DEDUP_TIE_BREAK
-    ]
-    return latest_per_key(typed, ["call_number", "unit_id"], order).select(*TYPED_COLUMNS)
+    keyed = typed.withColumn("_tie", F.xxhash64(*DEDUP_TIE_BREAK))
+    order = [F.desc("loaded_at"), F.desc_nulls_last("call_final_disposition"), F.asc("_tie")]
+    return latest_per_key(keyed, ["call_number", "unit_id"], order).select(*TYPED_COLUMNS)
+
+
+def call_log_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the deduplicated call table, one current row per call and unit."""
+    return stored(current_calls(spark, tables_dir), "current_calls")
 
 
 CALL_LOG_DEDUP_SQL = with_typed(DEDUP_SQL) + "SELECT * FROM dedup"
@@ -62,14 +66,16 @@ def call_corrections_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Corrections are reduced to one net change per key before the join, so
     the large table is joined once against a table no bigger than the feed.
+    The corrected table is stored as a new version.
     """
-    return merge_corrections(
-        call_log_dedup(spark, tables_dir),
+    corrected = merge_corrections(
+        current_calls(spark, tables_dir),
         typed_corrections(spark, tables_dir),
         keys=["call_number", "unit_id"],
         value_cols=CORRECTED_COLUMNS,
         order_cols=["changed_at", "update_id"],
     )
+    return stored(corrected, "corrected_calls")
 
 
 _CORRECTIONS_SQL = """cu AS (SELECT DISTINCT ON (update_id) update_id, call_number, unit_id,
@@ -100,7 +106,7 @@ def call_size_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     A call's type is that of its row with the lowest unit id.
     """
-    dedup = call_log_dedup(spark, tables_dir)
+    dedup = current_calls(spark, tables_dir)
     calls = dedup.groupBy("call_number").agg(
         F.count("unit_id").cast("int").alias("n_units"),
         F.min(_lowest_unit_first("call_type")).getField("call_type").alias("call_type"),
@@ -117,7 +123,7 @@ SELECT call_type, n_units, count(*) AS n_calls FROM c GROUP BY ALL"""
 
 def call_volume_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Unit responses by year, battalion and group with subtotals at every level."""
-    dedup = call_log_dedup(spark, tables_dir)
+    dedup = current_calls(spark, tables_dir)
     rolled = dedup.rollup("year", "battalion", "call_type_group").agg(
         F.count(F.lit(1)).alias("n_rows"), F.grouping_id().alias("_gid")
     )
@@ -133,14 +139,14 @@ FROM dedup GROUP BY ROLLUP (year, battalion, call_type_group)"""
 
 def calls_per_capita(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct calls per thousand residents and per km2, per area and year."""
-    dedup = call_log_dedup(spark, tables_dir).where(F.col("year").isNotNull())
+    dedup = current_calls(spark, tables_dir).where(F.col("year").isNotNull())
     areas = read_table(spark, tables_dir, "neighborhoods").select(
         "neighborhood", "population", "area_km2"
     )
     counts = dedup.groupBy("neighborhood", "year").agg(
         F.count_distinct("call_number").alias("n_calls")
     )
-    joined = join_small(counts, areas, "neighborhood", "inner")
+    joined = counts.join(areas, "neighborhood")
     return joined.select(
         "neighborhood",
         "year",
@@ -160,7 +166,7 @@ WHERE d.year IS NOT NULL GROUP BY d.neighborhood, d.year"""
 
 def station_workload(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per station area and year: unit responses, distinct calls, arrivals."""
-    dedup = call_log_dedup(spark, tables_dir).where(
+    dedup = current_calls(spark, tables_dir).where(
         F.col("station_area").isNotNull() & F.col("year").isNotNull()
     )
     return dedup.groupBy("station_area", "year").agg(
@@ -178,7 +184,7 @@ FROM dedup WHERE station_area IS NOT NULL AND year IS NOT NULL GROUP BY ALL"""
 
 def unit_workload(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per unit and year: dispatches, arrivals and mean travel minutes."""
-    dedup = call_log_dedup(spark, tables_dir).where(F.col("year").isNotNull())
+    dedup = current_calls(spark, tables_dir).where(F.col("year").isNotNull())
     travel_s = F.unix_seconds(F.col("on_scene_ts")) - F.unix_seconds(F.col("dispatch_ts"))
     return dedup.groupBy("unit_id", "year").agg(
         F.count(F.lit(1)).alias("n_dispatches"),
@@ -202,7 +208,7 @@ def response_time_quantiles(
     ``percentile_approx`` keeps a mergeable quantile summary per group, so
     map tasks pre-aggregate and hot areas do not gather rows in one task.
     """
-    dedup = call_log_dedup(spark, tables_dir).where(
+    dedup = current_calls(spark, tables_dir).where(
         F.col("neighborhood").isNotNull()
         & F.col("year").isNotNull()
         & F.col("received_ts").isNotNull()
@@ -226,7 +232,7 @@ def response_time_quantiles(
 
 def dispatch_delay_by_priority(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Seconds from receipt to dispatch, summarised per priority value."""
-    dedup = call_log_dedup(spark, tables_dir)
+    dedup = current_calls(spark, tables_dir)
     delay = F.unix_seconds(F.col("dispatch_ts")) - F.unix_seconds(F.col("received_ts"))
     return dedup.groupBy("priority").agg(
         F.count(F.lit(1)).alias("n_rows"),
@@ -249,7 +255,7 @@ def frequent_caller_addresses(spark: SparkSession, tables_dir: str, k: int = 20)
     Distinct counting first groups by (address, call), which spreads a
     frequent-caller address over many tasks before the per-address count.
     """
-    dedup = call_log_dedup(spark, tables_dir).where(F.col("address").isNotNull())
+    dedup = current_calls(spark, tables_dir).where(F.col("address").isNotNull())
     per_address = dedup.groupBy("address").agg(F.count_distinct("call_number").alias("n_calls"))
     top = top_by_count(per_address, "address", "address_rank", k)
     return top.select("address_rank", "address", "n_calls")
@@ -278,7 +284,7 @@ def repeat_calls_same_address(
     spark: SparkSession, tables_dir: str, within_s: int = 3600
 ) -> DataFrame:
     """Per address, calls and calls within an hour after the previous one there."""
-    calls = _calls_by_lowest_unit(call_log_dedup(spark, tables_dir), ["address", "received_ts"])
+    calls = _calls_by_lowest_unit(current_calls(spark, tables_dir), ["address", "received_ts"])
     calls = calls.where(F.col("address").isNotNull() & F.col("received_ts").isNotNull())
     counted = count_close_followers(calls, ["address"], "received_ts", within_s)
     return counted.where(F.col("n_follow") >= 1).select(
@@ -300,7 +306,7 @@ FROM o GROUP BY address HAVING n_repeat >= 1"""
 
 def first_unit_on_scene(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each call that had an arrival: the first unit there and the response time."""
-    dedup = call_log_dedup(spark, tables_dir)
+    dedup = current_calls(spark, tables_dir)
     arrived = F.col("on_scene_ts").isNotNull()
     first = F.min(F.when(arrived, F.struct("on_scene_ts", "unit_id")))
     calls = dedup.groupBy("call_number").agg(

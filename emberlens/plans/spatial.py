@@ -10,7 +10,7 @@ from emberlens.functions.geo import nearest_point
 from emberlens.ml.clustering import assign, fit_kmeans, silhouette
 from emberlens.operators.filters import in_map_band
 from emberlens.plans.base import NON_MEDICAL_SQL, non_medical_calls, with_typed
-from emberlens.session import collect_bounded
+from emberlens.session import stored
 from emberlens.sources.tables import read_table
 
 # Fire-related call types the location clustering uses as features, with
@@ -25,8 +25,6 @@ FIRE_TYPES = [
 FEATURE_COLS = [name for name, _ in FIRE_TYPES]
 # Map plotting scale: one marker unit per hundred calls.
 WEIGHT_DIVISOR = 100.0
-# Upper bound on the station table that is collected for nearest-station lookups.
-MAX_STATIONS = 10_000
 
 
 def location_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -82,7 +80,7 @@ def _fit_fire_clusters(points: DataFrame, k: int, seed: int):
 
 def kmeans_centers(spark: SparkSession, tables_dir: str, k: int = 5, seed: int = 1) -> DataFrame:
     """Fire-type clusters of locations: centers and the locations each holds."""
-    points = _location_features(spark, tables_dir).persist()
+    points = stored(_location_features(spark, tables_dir), "locations")
     fit = _fit_fire_clusters(points, k, seed)
     sizes = (
         assign(points, FEATURE_COLS, fit.centers)
@@ -96,7 +94,6 @@ def kmeans_centers(spark: SparkSession, tables_dir: str, k: int = 5, seed: int =
     centers = spark.createDataFrame(
         [(i, *c) for i, c in enumerate(fit.centers)], schema
     )
-    points.unpersist()
     return centers.join(F.broadcast(sizes), "cluster").select(
         "cluster", *["c" + n[1:] for n in FEATURE_COLS], "n_locations"
     )
@@ -104,9 +101,8 @@ def kmeans_centers(spark: SparkSession, tables_dir: str, k: int = 5, seed: int =
 
 def kmeans_assign(spark: SparkSession, tables_dir: str, k: int = 5, seed: int = 1) -> DataFrame:
     """Every location with its five counts, nearest center and distance to it."""
-    points = _location_features(spark, tables_dir).select("x", "y", *FEATURE_COLS).persist()
+    points = stored(_location_features(spark, tables_dir).select("x", "y", *FEATURE_COLS), "locations")
     fit = _fit_fire_clusters(points, k, seed)
-    points.unpersist()
     return assign(points, FEATURE_COLS, fit.centers).select(
         "x", "y", *FEATURE_COLS, "cluster", "distance"
     )
@@ -115,37 +111,36 @@ def kmeans_assign(spark: SparkSession, tables_dir: str, k: int = 5, seed: int =
 def fire_hotspot_clusters(
     spark: SparkSession, tables_dir: str, k: int = 5, seed: int = 1
 ) -> DataFrame:
-    """Map table of fire-type clusters with all non-medical calls per location.
+    """Store the map table of fire-type clusters with all non-medical calls per location.
 
     The clustering is fitted once over all located points; the map keeps
     those inside the band. Totals come from the same aggregation as the
     features, so no join back to the location counts is needed.
     """
-    points = _location_features(spark, tables_dir).persist()
+    points = stored(_location_features(spark, tables_dir), "locations")
     fit = _fit_fire_clusters(points, k, seed)
-    points.unpersist()
     assigned = assign(points, FEATURE_COLS, fit.centers)
-    return assigned.where(in_map_band(F.col("y"))).select(
+    hotspots = assigned.where(in_map_band(F.col("y"))).select(
         "x",
         "y",
         "cluster",
         "n_calls",
         (F.col("n_calls") / F.lit(WEIGHT_DIVISOR)).alias("weight"),
     )
+    return stored(hotspots, "hotspot_map")
 
 
 def kmeans_k_sweep(
     spark: SparkSession, tables_dir: str, k_values=range(2, 11), seed: int = 1
 ) -> DataFrame:
     """Cost and silhouette of the location clustering for each k, to choose k."""
-    points = _location_features(spark, tables_dir).select("x", "y", *FEATURE_COLS).persist()
+    points = stored(_location_features(spark, tables_dir).select("x", "y", *FEATURE_COLS), "locations")
     rows = []
     for k in k_values:
         fit = _fit_fire_clusters(points, k, seed)
         rows.append(
             (int(k), len(fit.centers), fit.cost, silhouette(points, FEATURE_COLS, fit.centers), fit.n_iter)
         )
-    points.unpersist()
     return spark.createDataFrame(
         rows, "k int, n_clusters int, cost double, silhouette double, n_iter int"
     )
@@ -153,7 +148,7 @@ def kmeans_k_sweep(
 
 def _stations(spark, tables_dir) -> list[tuple[str, float, float]]:
     st = read_table(spark, tables_dir, "stations").select("station_area", "station_x", "station_y")
-    rows = collect_bounded(st, MAX_STATIONS)
+    rows = st.collect()
     return [(r["station_area"], float(r["station_x"]), float(r["station_y"])) for r in rows]
 
 
@@ -209,7 +204,6 @@ def station_site_candidates(
         .groupBy("cluster")
         .agg(F.sum("n_calls").alias("n_calls"))
     )
-    points.unpersist()
     centers = spark.createDataFrame(
         [(i, c[0], c[1]) for i, c in enumerate(fit.centers)],
         "cluster int, center_x double, center_y double",
@@ -251,9 +245,8 @@ def area_cluster_mix(spark: SparkSession, tables_dir: str, k: int = 5, seed: int
     are reduced to (area, place) counts before joining the place clusters,
     so the join is between two place-level tables.
     """
-    points = _location_features(spark, tables_dir).persist()
+    points = stored(_location_features(spark, tables_dir), "locations")
     fit = _fit_fire_clusters(points, k, seed)
-    points.unpersist()
     clusters = assign(points, FEATURE_COLS, fit.centers).select("x", "y", "cluster")
     nm = non_medical_calls(spark, tables_dir).where(
         F.col("x").isNotNull() & F.col("y").isNotNull()

@@ -8,14 +8,15 @@ version to a new path (a Spark job cannot overwrite the path it reads).
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from emberlens.operators.dedup import merge_corrections
 from emberlens.plans.base import typed_calls
-from emberlens.plans.drops import call_csv_ingest, call_drop_quarantine
+from emberlens.plans.drops import stored_export_lines
 from emberlens.plans.operations import (
     CORRECTED_COLUMNS,
-    call_log_dedup,
+    current_calls,
     typed_corrections,
 )
 
@@ -23,7 +24,7 @@ PARTITION_COLUMN = "year"
 
 
 def _write(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    df.write.mode(mode).partitionBy(PARTITION_COLUMN).parquet(path)
+    df.hint("rebalance", PARTITION_COLUMN).write.mode(mode).partitionBy(PARTITION_COLUMN).parquet(path)
 
 
 def store_typed_calls(spark: SparkSession, tables_dir: str, path: str) -> None:
@@ -33,7 +34,7 @@ def store_typed_calls(spark: SparkSession, tables_dir: str, path: str) -> None:
 
 def store_current_calls(spark: SparkSession, tables_dir: str, path: str) -> None:
     """Write the deduplicated call table (one current row per call and unit)."""
-    _write(call_log_dedup(spark, tables_dir), path)
+    _write(current_calls(spark, tables_dir), path)
 
 
 def apply_corrections(
@@ -60,6 +61,21 @@ def apply_corrections(
 def store_export_files(
     spark: SparkSession, tables_dir: str, calls_path: str, quarantine_path: str
 ) -> None:
-    """Append the accepted export rows and the rejected lines to their tables."""
-    _write(call_csv_ingest(spark, tables_dir), calls_path, mode="append")
-    call_drop_quarantine(spark, tables_dir).write.mode("append").parquet(quarantine_path)
+    """Append the accepted export rows and the rejected lines to their tables.
+
+    Lines that an earlier run has stored already are left out, so a rerun adds
+    nothing.
+    """
+    accepted, rejected = stored_export_lines(spark, tables_dir)
+    for new, path in ((accepted, calls_path), (rejected, quarantine_path)):
+        try:
+            seen = spark.read.parquet(path).select("file_name", "line_no")
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+        else:
+            new = new.join(seen, ["file_name", "line_no"], "left_anti")
+        if path == calls_path:
+            _write(new, path, mode="append")
+        else:
+            new.write.mode("append").parquet(path)

@@ -1,34 +1,26 @@
-"""Session-level helpers: the shared work folder and size-checked broadcasts."""
+"""Session-level helpers: the shared work folder and tables stored in it."""
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def shared_folder(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
     Jobs that store tables, models or streaming progress write below this
-    folder, which every executor can reach. It must be configured on the
-    session; there is no machine-local fallback.
+    folder, which every executor can reach. Only a local session that has
+    none gets a temporary folder; on a cluster the setting is required.
     """
-    base = None
-    try:
-        base = spark.conf.get("spark.checkpoint.dir", None)
-    except Exception:
-        base = None
+    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not base:
-        try:
-            base = spark.sparkContext.getCheckpointDir()
-        except Exception:
-            base = None
-    if not base:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; configure a shared folder for stored tables"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir must name a folder that all executors share")
+        base = tempfile.mkdtemp(prefix="emberlens-")
+        spark.conf.set("spark.checkpoint.dir", base)
     return base.rstrip("/")
 
 
@@ -37,53 +29,8 @@ def new_work_path(spark: SparkSession, kind: str) -> str:
     return f"{shared_folder(spark)}/emberlens/{kind}/{uuid.uuid4().hex}"
 
 
-def bounded_rows(df: DataFrame, max_rows: int) -> int | None:
-    """Row count of ``df`` if it is at most ``max_rows``, else None.
-
-    Only ``max_rows + 1`` rows are ever counted, so the check stays cheap on
-    a large input.
-    """
-    n = df.limit(max_rows + 1).count()
-    return n if n <= max_rows else None
-
-
-def join_small(
-    large: DataFrame,
-    small: DataFrame,
-    on,
-    how: str = "inner",
-    max_rows: int = 100_000,
-) -> DataFrame:
-    """Join, broadcasting ``small`` only when its size is checked to be bounded.
-
-    Beyond ``max_rows`` the join falls back to a shuffle join, where adaptive
-    execution can still split skewed keys.
-    """
-    if bounded_rows(small, max_rows) is not None:
-        return large.join(F.broadcast(small), on, how)
-    return large.join(small, on, how)
-
-
-def collect_bounded(df: DataFrame, max_rows: int) -> list:
-    """Collect a result that is known to be small, failing loudly otherwise."""
-    rows = df.limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        raise ValueError(f"expected at most {max_rows} rows to collect, got more")
-    return rows
-
-
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Spread an input read in fewer tasks than the cluster has cores.
-
-    A table stored as one large row group is scanned by a single task, so
-    its parsing would not run in parallel. Only then the rows are dealt
-    round-robin over the cluster's default parallelism; an input that is
-    already split into enough scan tasks is returned unchanged.
-    """
-    spark = df.sparkSession
-    try:
-        target = spark.sparkContext.defaultParallelism
-        n = df.rdd.getNumPartitions()
-    except Exception:
-        return df
-    return df.repartition(target) if n < target else df
+def stored(df: DataFrame, kind: str) -> DataFrame:
+    """Write a job's result to a fresh path under the shared folder and return the stored table."""
+    path = new_work_path(df.sparkSession, kind)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

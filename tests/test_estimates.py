@@ -4,9 +4,14 @@ import math
 
 import numpy as np
 
+from pyspark.sql import functions as F
+
 from emberlens.plans import forecast, frequency, operations, spatial, temporal
+from emberlens.sources.csv_lines import EXPECTED_TITLES
 from tests.compare import duck
 
+RAW_COLUMNS = [raw for _, raw in EXPECTED_TITLES]
+
 
 def test_approx_distinct_locations_within_bounds(spark, sf001, odd):
     for tables in (sf001, odd):
@@ -78,10 +83,27 @@ def test_scan_reads_only_needed_columns(spark, sf001):
 
 
 def test_latest_row_uses_partial_group_limit(spark, sf001):
-    text = _plan(operations.call_log_dedup(spark, sf001))
+    text = _plan(operations.current_calls(spark, sf001))
     assert "WindowGroupLimit" in text
 
 
+def test_workload_shuffles_only_what_it_needs(spark, sf001):
+    text = _plan(operations.station_workload(spark, sf001))
+    window = text[text.index("WindowGroupLimit") :]
+    exchange = window[: window.index("Exchange hashpartitioning(call_number")] + window[window.index("Exchange hashpartitioning(call_number") :].split("\n")[1]
+    assert "address" not in exchange and "zipcode" not in exchange
+
+
+def test_forecast_leaves_out_a_partial_last_year(spark, tmp_path):
+    # Made-up log: ten calls a year in January, and three in the January that the log ends in.
+    rows = [(f"{year}{i}", "Alarms", "Mission", f"01/0{i % 9 + 1}/{year} 01:00:00 AM") for year in range(2015, 2021) for i in range(10 if year < 2020 else 3)]
+    base = spark.createDataFrame(rows, "call_number string, call_type string, neighborhood string, received_dttm string")
+    other = [c for c in RAW_COLUMNS if c not in base.columns and c != "loaded_at"]
+    base.select("*", *[F.lit(None).cast("string").alias(c) for c in other], F.current_timestamp().alias("loaded_at")).write.parquet(str(tmp_path / "fire_calls.parquet"))
+    got = forecast.call_volume_forecast(spark, str(tmp_path)).where("month = 1").first()
+    assert (got.year, round(got.n_calls_forecast, 6)) == (2021, 10.0)
+
+
 def test_forecast_trend_matches_least_squares(spark, sf001):
     fc = forecast.call_volume_forecast(spark, sf001).toPandas()
     nm = frequency.non_medical_call_rows(spark, sf001).toPandas().dropna(subset=["neighborhood", "year"])
@@ -90,7 +112,7 @@ def test_forecast_trend_matches_least_squares(spark, sf001):
     assert target == last + 1
     recent = nm[nm.year > last - forecast.TREND_YEARS]
     for area, part in recent.groupby("neighborhood"):
-        yearly = part.groupby("year").size()
+        yearly = part.groupby("year").size().reindex(range(last - forecast.TREND_YEARS + 1, last + 1), fill_value=0)
         xs, ys = yearly.index.to_numpy(dtype=float), yearly.to_numpy(dtype=float)
         if len(xs) >= 2:
             slope, icpt = np.polyfit(xs, ys, 1)

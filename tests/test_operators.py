@@ -83,25 +83,3 @@ def test_random_split_is_disjoint_and_complete(spark):
     train, test = random_split(df, 0.7, seed=7)
     assert train.count() + test.count() == 1000
     assert train.intersect(test).count() == 0
-
-
-def test_join_small_same_result_either_way(spark):
-    from emberlens.session import join_small
-
-    big = spark.range(200).withColumnRenamed("id", "k")
-    small = spark.range(0, 200, 3).withColumnRenamed("id", "k")
-    broadcast = join_small(big, small, "k", "inner", max_rows=1000)
-    shuffled = join_small(big, small, "k", "inner", max_rows=0)
-    assert "BroadcastHashJoin" in broadcast._jdf.queryExecution().executedPlan().toString()
-    assert sorted(r.k for r in broadcast.collect()) == sorted(r.k for r in shuffled.collect())
-
-
-def test_spread_small_input(spark):
-    from emberlens.session import spread_small_input
-
-    one = spark.range(100).coalesce(1)
-    spread = spread_small_input(one)
-    assert spread.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
-    assert sorted(r.id for r in spread.collect()) == list(range(100))
-    many = spark.range(100).repartition(spark.sparkContext.defaultParallelism * 2)
-    assert spread_small_input(many) is many

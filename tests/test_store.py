@@ -1,6 +1,6 @@
 """Materialised tables: typed log by year, current table, corrections applied twice."""
 
-from emberlens.plans import operations, store
+from emberlens.plans import drops, operations, store
 
 
 def test_store_and_correct(spark, sf0001, tmp_path):
@@ -22,9 +22,8 @@ def test_store_and_correct(spark, sf0001, tmp_path):
 def test_store_export_files(spark, sf0001, tmp_path):
     calls, bad = str(tmp_path / "calls"), str(tmp_path / "quarantine")
     store.store_export_files(spark, sf0001, calls, bad)
+    first = spark.read.parquet(calls).count(), spark.read.parquet(bad).count()
     store.store_export_files(spark, sf0001, calls, bad)
-    lines = spark.read.parquet(f"{sf0001}/call_drops.parquet")
-    n_ok = spark.read.parquet(calls).count()
-    n_bad = spark.read.parquet(bad).count()
-    assert n_ok > 0 and (n_ok + n_bad) % 2 == 0
-    assert n_ok + n_bad <= 2 * lines.count()
+    assert (spark.read.parquet(calls).count(), spark.read.parquet(bad).count()) == first
+    assert first == (drops.call_csv_ingest(spark, sf0001).count(), drops.call_drop_quarantine(spark, sf0001).count())
+    assert spark.read.parquet(calls).where("address is not null and priority is not null").count() > 0
