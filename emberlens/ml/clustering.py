@@ -68,13 +68,15 @@ def fit_kmeans(
     model = km.fit(data)
     centers = [tuple(float(v) for v in c) for c in model.clusterCenters()]
     summary = model.summary
-    n_iter = summary.numIter
+    n_iter, cost = summary.numIter, summary.trainingCost
     if not weight_col:
         centers, n_iter = _settle(points, feature_cols, centers, n_iter, max_iter)
+        squares = F.col("distance") * F.col("distance")
+        cost = assign(points, feature_cols, centers).agg(F.sum(squares)).first()[0]
     return KMeansFit(
         centers=sorted(centers),
         n_iter=n_iter,
-        cost=float(summary.trainingCost),
+        cost=float(cost),
         hit_round_limit=n_iter >= max_iter,
     )
 

@@ -119,10 +119,16 @@ SELECT call_number, unit_id, received_ts,
 FROM lab JOIN cls USING (call_type_group) JOIN codes USING (call_type_group)"""
 
 
+def labelled_split(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Labelled calls with a call number and their side of the split, without features."""
+    rows = labelled(typed_calls(spark, tables_dir)).where(F.col("call_number").isNotNull())
+    split = keyed_split(F.col("call_number")).alias("split")
+    return rows.select(*ROW_ID, "hour", F.col("call_type_group").alias("label_name"), split)
+
+
 def train_test_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Side of the 70/30 keyed split for every labelled call with a call number."""
-    rows, _, _ = model_rows(spark, tables_dir)
-    return rows.where(F.col("call_number").isNotNull()).select(*ROW_ID, "split")
+    return labelled_split(spark, tables_dir).select(*ROW_ID, "split")
 
 
 TRAIN_TEST_SPLIT_SQL = with_typed(_LABELLED) + """
@@ -188,7 +194,7 @@ def accuracy_table(predictions: DataFrame, group: list[str] | None = None) -> Da
 
 def prediction_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accuracy report on the test calls, exercised with a fixed night/day rule."""
-    _, test, _ = _split_rows(spark, tables_dir)
+    test = labelled_split(spark, tables_dir).where(F.col("split") == "test")
     rule = F.when(F.col("hour").isin(NIGHT_HOURS), NIGHT_CLASS).otherwise(DAY_CLASS)
     return accuracy_table(test.withColumn("prediction_name", rule))
 
