@@ -6,18 +6,18 @@ under an output folder together with its checkpoint. Progress lives in the
 checkpoint, so a stopped job resumes where it left off, and every sink is
 exactly-once: the file sink commits through its metadata log, and the
 per-batch sinks overwrite the folder of their batch id when a batch is
-replayed.
+replayed. What a job must remember of earlier batches lies in these tables
+too, so no row is ever too late to be handled right.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from emberlens.operators.filters import non_medical
 from emberlens.operators.typing import TYPED_COLUMNS, type_calls
@@ -40,8 +40,6 @@ DEDUP_OUTPUT_COLUMNS = [
     "call_final_disposition",
     "loaded_at",
 ]
-# How far out of loaded_at order rows may land; bounds the dedup state.
-DEFAULT_DISORDER = "1 day"
 # A row counts toward its receipt hour if it lands within this many hours of the hour's start.
 HOURLY_GRACE_HOURS = 25
 # A row counts toward a place's day if it lands within this many hours of the day's start.
@@ -105,30 +103,58 @@ def incremental_load(
     return spark.read.parquet(paths.table("calls"))
 
 
+def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
+    """A stored table, or no rows while its folder doesn't exist yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
+def _month(moment: Column) -> Column:
+    """The calendar month as a number such as 202207, 0 if unknown; stored tables are divided by it."""
+    return F.coalesce(F.year(moment) * 100 + F.month(moment), F.lit(0))
+
+
+def _earlier(batch: DataFrame, batch_id: int, path: str, schema: T.StructType | str) -> DataFrame:
+    """What earlier batches stored for the months that occur in ``batch``; other months aren't read."""
+    months = [r["month"] for r in batch.select("month").distinct().collect()]
+    table = _read_or_empty(batch.sparkSession, path, schema)
+    return table.where((F.col("batch_id") < batch_id) & F.col("month").isin(months))
+
+
+def _write_months(df: DataFrame, path: str, batch_id: int) -> None:
+    df.hint("rebalance", "month").write.mode("overwrite").partitionBy("month").parquet(f"{path}/batch_id={batch_id}")
+
+
 def dedup_stream(
-    spark: SparkSession,
-    source_dir: str,
-    out_dir: str,
-    files_per_batch: int = 1,
-    disorder: str = DEFAULT_DISORDER,
+    spark: SparkSession, source_dir: str, out_dir: str, files_per_batch: int = 1
 ) -> DataFrame:
     """Write each distinct typed row once, dropping exact repeated deliveries.
 
-    Copies carry the same loaded_at, so deduplication keys include it and
-    the watermark on loaded_at lets the state forget rows once no copy can
-    still arrive.
+    Each batch is compared with the rows stored before it. Copies carry the
+    same loaded_at, so only the months of loading that the batch touches are
+    read back, and a copy is recognised however late it lands.
     """
     paths = StreamPaths(out_dir)
     typed = type_calls(read_calls_stream(spark, source_dir, files_per_batch))
-    distinct = typed.withWatermark("loaded_at", disorder).dropDuplicates(TYPED_COLUMNS)
-    writer = (
-        distinct.select(*DEDUP_OUTPUT_COLUMNS)
-        .writeStream.format("parquet")
-        .outputMode("append")
-        .option("path", paths.table("distinct_calls"))
-    )
-    _run(writer, paths.checkpoint)
-    return spark.read.parquet(paths.table("distinct_calls"))
+    typed = typed.withColumn("month", _month(F.col("loaded_at")))
+    schema = T.StructType([*typed.schema.fields, T.StructField("batch_id", T.LongType())])
+    table = paths.table("distinct_calls")
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.dropDuplicates(TYPED_COLUMNS).persist()
+        try:
+            stored = _earlier(batch, batch_id, table, schema).alias("stored")
+            same = [F.col(f"new.{c}").eqNullSafe(F.col(f"stored.{c}")) for c in ["month", *TYPED_COLUMNS]]
+            _write_months(batch.alias("new").join(stored, same, "left_anti"), table, batch_id)
+        finally:
+            batch.unpersist()
+
+    _run(typed.writeStream.foreachBatch(write_batch), paths.checkpoint)
+    return _read_or_empty(spark, table, schema).select(*DEDUP_OUTPUT_COLUMNS)
 
 
 _HOURLY_FIELDS = [
@@ -148,14 +174,14 @@ def _partials(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     )
 
 
-def _last_compaction(spark: SparkSession, paths: StreamPaths):
-    try:
-        compacted = spark.read.schema(_with_field(_HOURLY_FIELDS, "through_batch")).parquet(
-            paths.table("compacted_counts")
-        )
-        return compacted.agg(F.max("through_batch")).collect()[0][0]
-    except Exception:
-        return None
+def _compacted(spark: SparkSession, paths: StreamPaths) -> DataFrame:
+    return _read_or_empty(
+        spark, paths.table("compacted_counts"), _with_field(_HOURLY_FIELDS, "through_batch")
+    )
+
+
+def _last_compaction(spark: SparkSession, paths: StreamPaths) -> int | None:
+    return _compacted(spark, paths).agg(F.max("through_batch")).collect()[0][0]
 
 
 def _counts_upto(spark: SparkSession, paths: StreamPaths, upto=None) -> DataFrame:
@@ -167,11 +193,9 @@ def _counts_upto(spark: SparkSession, paths: StreamPaths, upto=None) -> DataFram
     through = _last_compaction(spark, paths)
     parts = partials.select(*cols)
     if through is not None:
-        compacted = spark.read.schema(_with_field(_HOURLY_FIELDS, "through_batch")).parquet(
-            paths.table("compacted_counts")
-        )
         parts = (
-            compacted.where(F.col("through_batch") == through)
+            _compacted(spark, paths)
+            .where(F.col("through_batch") == through)
             .select(*cols)
             .unionByName(partials.where(F.col("batch_id") > through).select(*cols))
         )
@@ -259,131 +283,102 @@ def hourly_type_counts_stream(
     return counts, late
 
 
-_ALERT_STATE = "n long, first3 array<long>, alerted boolean"
-_ALERT_OUT = "day date, x double, y double, first_alert_us long"
-
-
-def _alert_step(key, batches, state):
-    """Per (day, x, y): count counted rows, keep the three earliest arrivals,
-    emit one alert when the third arrives, forget the place once its day closes."""
-    day, x, y = key
-    if state.hasTimedOut:
-        state.remove()
-        return
-    n, first3, alerted = (0, [], False)
-    if state.exists:
-        n, first3, alerted = state.get
-        first3 = list(first3)
-    for pdf in batches:
-        n += len(pdf)
-        first3 = sorted(first3 + pdf["loaded_us"].nsmallest(3).tolist())[:3]
-    if not alerted and n >= HOTSPOT_MIN_CALLS:
-        alerted = True
-        yield pd.DataFrame(
-            {"day": [day], "x": [x], "y": [y], "first_alert_us": [first3[2]]}
-        )
-    state.update((n, first3, alerted))
-    close_ms = int(pd.Timestamp(day).value // 1_000_000) + HOTSPOT_GRACE_HOURS * 3_600_000
-    state.setTimeoutTimestamp(max(close_ms, state.getCurrentWatermarkMs()) + 1)
+_PLACE_DAYS = "day date, x double, y double, n_calls long, first_arrivals array<timestamp>, month int, batch_id long"
+_ALERTS = "day date, x double, y double, raised_at timestamp, batch_id long"
+
+
+def _hotspot_rows(typed: DataFrame) -> DataFrame:
+    """Non-medical calls that count for their place and day: ``day, x, y, loaded_at``."""
+    day = F.to_date("received_ts")
+    in_time = F.col("loaded_at") <= day.cast("timestamp") + F.expr(f"INTERVAL {HOTSPOT_GRACE_HOURS} HOURS")
+    known = F.col("x").isNotNull() & F.col("y").isNotNull() & F.col("received_ts").isNotNull()
+    return non_medical(typed).where(known & in_time).select(day.alias("day"), "x", "y", "loaded_at")
+
+
+def _count_place_days(rows: DataFrame) -> DataFrame:
+    """Per place and day the number of calls and the earliest arrivals, as many as make an alert.
+
+    The arrivals come from a row-number limit, which Spark applies partially
+    before the shuffle, so a busy place forwards few rows per task.
+    """
+    keys = ["day", "x", "y"]
+    place = Window.partitionBy(*keys).orderBy("loaded_at")
+    first = rows.withColumn("_rn", F.row_number().over(place)).where(F.col("_rn") <= HOTSPOT_MIN_CALLS)
+    first = first.groupBy(*keys).agg(F.sort_array(F.collect_list("loaded_at")).alias("first_arrivals"))
+    return rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_calls")).join(first, keys)
+
+
+def _add_up(counted: DataFrame) -> DataFrame:
+    """Counts of several batches as one; each batch brings at most three arrivals per place and day."""
+    arrivals = F.slice(F.sort_array(F.flatten(F.collect_list("first_arrivals"))), 1, HOTSPOT_MIN_CALLS)
+    return counted.groupBy("day", "x", "y").agg(
+        F.sum("n_calls").cast("bigint").alias("n_calls"), arrivals.alias("first_arrivals")
+    )
+
+
+def _alert_time() -> Column:
+    return F.get("first_arrivals", F.lit(HOTSPOT_MIN_CALLS - 1))
 
 
 def hotspot_alerts_stream(
-    spark: SparkSession,
-    source_dir: str,
-    out_dir: str,
-    files_per_batch: int = 1,
-    disorder: str = "1 hour",
-) -> DataFrame:
+    spark: SparkSession, source_dir: str, out_dir: str, files_per_batch: int = 1
+) -> tuple[DataFrame, DataFrame]:
     """Alert once per place and day with three or more non-medical calls.
 
     A row counts for its place and receipt day if it lands within 48 hours
-    of the day's start. A stateful operator keeps, per place and day, the
-    count and the three earliest arrivals; it emits the alert when the
-    third counted row arrives and drops the state once the watermark on
-    loaded_at passes the day's close. Partial counts per batch give each
-    alert's final call count.
+    of the day's start. Each batch stores its counts per place and day. An
+    alert is raised, and appended to the log, by the batch with which a place
+    and day reaches three calls; later batches find it at three already.
 
-    Returns the final alerts: ``day, x, y, n_calls, first_alert_at``.
+    Returns ``(alerts, log)``: the alerts with their final counts and the time
+    of the third arrival (``day, x, y, n_calls, first_alert_at``), and the log
+    as it was written (``day, x, y, raised_at``).
     """
     paths = StreamPaths(out_dir)
-    calls = non_medical(type_calls(read_calls_stream(spark, source_dir, files_per_batch)))
-    day = F.to_date("received_ts")
-    counted = (
-        calls.where(
-            F.col("x").isNotNull() & F.col("y").isNotNull() & F.col("received_ts").isNotNull()
-        )
-        .withColumn("day", day)
-        .where(
-            F.col("loaded_at")
-            <= F.col("day").cast("timestamp") + F.expr(f"INTERVAL {HOTSPOT_GRACE_HOURS} HOURS")
-        )
-        .select("day", "x", "y", "loaded_at", F.unix_micros("loaded_at").alias("loaded_us"))
-    )
+    counted = _hotspot_rows(type_calls(read_calls_stream(spark, source_dir, files_per_batch)))
+    table, log = paths.table("place_days"), paths.table("alerts")
 
-    alerts = (
-        counted.withWatermark("loaded_at", disorder)
-        .groupBy("day", "x", "y")
-        .applyInPandasWithState(
-            _alert_step, _ALERT_OUT, _ALERT_STATE, "append", GroupStateTimeout.EventTimeTimeout
-        )
-    )
-    _run(
-        alerts.writeStream.format("parquet").outputMode("append").option("path", paths.table("alerts")),
-        f"{paths.checkpoint}/alerts",
-    )
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        new = _count_place_days(batch).withColumn("month", _month(F.col("day"))).persist()
+        try:
+            before = _add_up(_earlier(new, batch_id, table, _PLACE_DAYS)).select(
+                "day", "x", "y", F.col("n_calls").alias("n_before"), F.col("first_arrivals").alias("_before")
+            )
+            joined = new.join(before, ["day", "x", "y"], "left").withColumn("n_before", F.coalesce("n_before", F.lit(0)))
+            raised = joined.where(
+                (F.col("n_before") < HOTSPOT_MIN_CALLS) & (F.col("n_before") + F.col("n_calls") >= HOTSPOT_MIN_CALLS)
+            )
+            none = F.array().cast("array<timestamp>")
+            arrivals = F.sort_array(F.concat("first_arrivals", F.coalesce("_before", none)))
+            raised = raised.withColumn("first_arrivals", arrivals).select("day", "x", "y", _alert_time().alias("raised_at"))
+            raised.write.mode("overwrite").parquet(f"{log}/batch_id={batch_id}")
+            _write_months(new, table, batch_id)
+        finally:
+            new.unpersist()
 
-    def write_counts(batch: DataFrame, batch_id: int) -> None:
-        (
-            batch.groupBy("day", "x", "y")
-            .agg(F.count(F.lit(1)).alias("n_calls"))
-            .write.mode("overwrite")
-            .parquet(f"{paths.table('partial_counts')}/batch_id={batch_id}")
-        )
+    _run(counted.writeStream.foreachBatch(write_batch), paths.checkpoint)
+    raised = _read_or_empty(spark, log, _ALERTS).drop("batch_id")
+    totals = _add_up(_read_or_empty(spark, table, _PLACE_DAYS))
+    alerts = raised.join(totals, ["day", "x", "y"]).select("day", "x", "y", "n_calls", _alert_time().alias("first_alert_at"))
+    return alerts, raised
 
-    _run(counted.writeStream.foreachBatch(write_counts), f"{paths.checkpoint}/counts")
 
-    partial_schema = "day date, x double, y double, n_calls long, batch_id long"
-    totals = (
-        spark.read.schema(partial_schema)
-        .parquet(paths.table("partial_counts"))
-        .groupBy("day", "x", "y")
-        .agg(F.sum("n_calls").cast("bigint").alias("n_calls"))
-    )
-    emitted = spark.read.schema(_ALERT_OUT).parquet(paths.table("alerts"))
-    return emitted.join(totals, ["day", "x", "y"]).select(
-        "day",
-        "x",
-        "y",
-        "n_calls",
-        F.timestamp_micros("first_alert_us").alias("first_alert_at"),
-    )
+def number_alerts(log: DataFrame) -> DataFrame:
+    """The alert log in the order of raising, numbered from 1: ``alert_no, day, x, y, raised_at``.
+
+    Alerts are numbered within their day of raising, after all those of the
+    days before, so that no task sorts the whole log.
+    """
+    order = Window.partitionBy("_on").orderBy("raised_at", "day", "x", "y")
+    dated = log.withColumn("_on", F.to_date("raised_at"))
+    days = dated.groupBy("_on").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = F.sum("_n").over(Window.orderBy("_on").rowsBetween(Window.unboundedPreceding, -1))
+    days = days.select("_on", F.coalesce(earlier, F.lit(0)).alias("_earlier"))
+    number = (F.col("_earlier") + F.row_number().over(order)).cast("bigint")
+    return dated.join(days, "_on").select(number.alias("alert_no"), "day", "x", "y", "raised_at")
 
 
 def hotspot_alerts_batch(calls: DataFrame) -> DataFrame:
-    """The same final alerts computed in batch, for reprocessing and checks.
-
-    The third arrival per place and day comes from a row-number limit,
-    which Spark applies partially before the shuffle, so a busy place
-    forwards at most three rows per task.
-    """
-    day = F.to_date("received_ts")
-    counted = (
-        non_medical(calls)
-        .where(F.col("x").isNotNull() & F.col("y").isNotNull() & F.col("received_ts").isNotNull())
-        .withColumn("day", day)
-        .where(
-            F.col("loaded_at")
-            <= F.col("day").cast("timestamp") + F.expr(f"INTERVAL {HOTSPOT_GRACE_HOURS} HOURS")
-        )
-    )
-    totals = counted.groupBy("day", "x", "y").agg(F.count(F.lit(1)).alias("n_calls"))
-    w = Window.partitionBy("day", "x", "y").orderBy("loaded_at")
-    third = (
-        counted.select("day", "x", "y", "loaded_at")
-        .withColumn("_rn", F.row_number().over(w))
-        .where(F.col("_rn") == HOTSPOT_MIN_CALLS)
-        .select("day", "x", "y", F.col("loaded_at").alias("first_alert_at"))
-    )
-    return totals.join(third, ["day", "x", "y"]).select(
-        "day", "x", "y", "n_calls", "first_alert_at"
-    )
+    """The same final alerts computed in batch, for reprocessing and checks."""
+    counted = _count_place_days(_hotspot_rows(calls)).where(F.col("n_calls") >= HOTSPOT_MIN_CALLS)
+    return counted.select("day", "x", "y", "n_calls", _alert_time().alias("first_alert_at"))

@@ -83,10 +83,26 @@ def test_hotspot_alerts_match_batch(spark, sf0001, folders):
     _land(spark, sf0001, landing, first=0, last=3)
     streams.hotspot_alerts_stream(spark, landing, out)
     _land(spark, sf0001, landing, first=3)
-    final = streams.hotspot_alerts_stream(spark, landing, out)
+    final, log = streams.hotspot_alerts_stream(spark, landing, out)
     want = streams.hotspot_alerts_batch(typed_calls(spark, sf0001))
     _same_multiset(final, want)
-    assert final.groupBy("day", "x", "y").count().where("count > 1").count() == 0
+    _same_multiset(log, want.select("day", "x", "y", "first_alert_at"))
+    numbered = streams.number_alerts(log).orderBy("alert_no").collect()
+    assert [r["alert_no"] for r in numbered] == list(range(1, len(numbered) + 1))
+    order = [(r["raised_at"], r["day"], r["x"], r["y"]) for r in numbered]
+    assert order == sorted(order) and len({o[1:] for o in order}) == len(order)
+
+
+def test_rows_landing_in_reverse_order_are_not_lost(spark, sf0001, folders):
+    landing, out = folders
+    for i in reversed(range(3)):
+        _land(spark, sf0001, landing, n_files=3, first=i, last=i + 1)
+        distinct = streams.dedup_stream(spark, landing, out + "/dedup")
+        alerts, log = streams.hotspot_alerts_stream(spark, landing, out + "/alerts")
+    typed = typed_calls(spark, sf0001)
+    _same_multiset(distinct, typed.dropDuplicates().select(*streams.DEDUP_OUTPUT_COLUMNS))
+    _same_multiset(alerts, streams.hotspot_alerts_batch(typed))
+    assert log.count() == alerts.count()
 
 
 def test_typing_is_shared_with_batch(spark, sf0001):
@@ -125,5 +141,5 @@ def test_streams_on_odd_tables(spark, odd, folders):
     final = streams.dedup_stream(spark, landing, out + "/dedup")
     typed = typed_calls(spark, odd)
     _same_multiset(final, typed.dropDuplicates().select(*streams.DEDUP_OUTPUT_COLUMNS))
-    alerts = streams.hotspot_alerts_stream(spark, landing, out + "/alerts")
+    alerts, _ = streams.hotspot_alerts_stream(spark, landing, out + "/alerts")
     _same_multiset(alerts, streams.hotspot_alerts_batch(typed))
