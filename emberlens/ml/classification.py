@@ -22,9 +22,9 @@ def as_vectors(df: DataFrame) -> DataFrame:
     return df.withColumn("features", array_to_vector(F.col("features")))
 
 
-def decision_tree(seed: int = SEED) -> DecisionTreeClassifier:
+def decision_tree(seed: int = SEED, depth: int = MAX_DEPTH) -> DecisionTreeClassifier:
     return DecisionTreeClassifier(
-        featuresCol="features", labelCol="label", maxDepth=MAX_DEPTH, impurity="gini", seed=seed
+        featuresCol="features", labelCol="label", maxDepth=depth, impurity="gini", seed=seed
     )
 
 

@@ -1,7 +1,7 @@
 """Fixed-width count tables: a conditional count per chosen value, then long form.
 
 A pivot over a short, known list of values is expressed as one aggregation
-with ``count_if`` per value. That is a single shuffle, needs no job to
+with a conditional sum per value. That is a single shuffle, needs no job to
 discover the values, and keeps groups that have none of the values.
 """
 
@@ -11,10 +11,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def count_columns(value_col: str, values: list[str], prefix: str = "v") -> list[Column]:
-    """One conditional count per value, named ``{prefix}{i}`` by position."""
+def count_columns(value_col: str, values: list[str], count_col: str, prefix: str = "v") -> list[Column]:
+    """One conditional sum of counts per value, named ``{prefix}{i}`` by position."""
     return [
-        F.count_if(F.col(value_col) == F.lit(v)).alias(f"{prefix}{i}")
+        F.sum(F.when(F.col(value_col) == F.lit(v), F.col(count_col)).otherwise(0)).alias(f"{prefix}{i}")
         for i, v in enumerate(values)
     ]
 

@@ -1,11 +1,11 @@
-"""Next year's monthly call volume per neighborhood from its history."""
+"""Monthly call volume per neighborhood: its trend and season, and next year's forecast."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from emberlens.plans.base import non_medical_calls
+from emberlens.plans.base import NON_MEDICAL_SQL, non_medical_calls, with_typed
 from emberlens.session import stored
 
 # Years of history the yearly trend is fitted on.
@@ -89,3 +89,49 @@ def call_volume_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
         "recent_mean",
         "trend_total",
     )
+
+
+def call_volume_decomposition(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each neighborhood's monthly non-medical calls as trend, season and remainder.
+
+    The trend is a centered average over twelve months, the season the mean
+    distance from it per calendar month. Both need two years of months; with
+    fewer they are null. The windows run over monthly counts.
+    """
+    nm = non_medical_calls(spark, tables_dir).where(F.col("neighborhood").isNotNull() & F.col("received_ts").isNotNull())
+    month = (F.col("year") * 12 + F.col("month") - 1).alias("m")
+    counts = stored(nm.groupBy("neighborhood", month).agg(F.count(F.lit(1)).alias("n")), "monthly_counts")
+    first, last = counts.agg(F.min("m"), F.max("m")).first()
+    months = F.sequence(F.lit(first).cast("int"), F.lit(last).cast("int"))
+    grid = counts.select("neighborhood").distinct().select("neighborhood", F.explode(months).alias("m"))
+    grid = grid.join(counts, ["neighborhood", "m"], "left").withColumn("n", F.coalesce("n", F.lit(0)))
+
+    area = Window.partitionBy("neighborhood")
+    by_month = area.orderBy("m")
+    ends = F.lag("n", 6).over(by_month) + F.lead("n", 6).over(by_month)
+    long_enough = F.lit(first is not None and last - first + 1 >= 24)
+    trend = F.when(long_enough, (ends / 2 + F.sum("n").over(by_month.rowsBetween(-5, 5))) / 12)
+    parts = grid.withColumn("trend", trend).withColumn("_of_year", F.col("m") % 12)
+    parts = parts.withColumn("_mean", F.avg(F.col("n") - F.col("trend")).over(Window.partitionBy("neighborhood", "_of_year")))
+    # Every calendar month weighs the same, however often it occurs.
+    weight = 1 / F.count(F.lit(1)).over(Window.partitionBy("neighborhood", "_of_year"))
+    parts = parts.withColumn("_part", F.col("_mean") * weight / 12)
+    parts = parts.withColumn("seasonal", F.col("_mean") - F.sum("_part").over(area))
+    start = F.make_date(F.floor(F.col("m") / 12).cast("int"), F.col("_of_year") + 1, F.lit(1))
+    remainder = F.col("n") - F.col("trend") - F.col("seasonal")
+    return parts.select("neighborhood", start.alias("month_start"), F.col("n").alias("n_calls"), "trend", "seasonal", remainder.alias("remainder"))
+
+
+CALL_VOLUME_DECOMPOSITION_SQL = with_typed(NON_MEDICAL_SQL) + """,
+c AS (SELECT neighborhood, CAST(date_trunc('month', received_ts) AS DATE) AS month_start, count(*) AS n
+      FROM nm WHERE neighborhood IS NOT NULL AND received_ts IS NOT NULL GROUP BY ALL),
+m AS (SELECT CAST(unnest(generate_series((SELECT min(month_start) FROM c), (SELECT max(month_start) FROM c), INTERVAL 1 MONTH)) AS DATE) AS month_start),
+g AS (SELECT a.neighborhood, m.month_start, coalesce(c.n, 0) AS n_calls
+      FROM (SELECT DISTINCT neighborhood FROM c) a CROSS JOIN m LEFT JOIN c USING (neighborhood, month_start)),
+t AS (SELECT *, CASE WHEN (SELECT count(*) FROM m) >= 24 THEN
+        (lag(n_calls, 6) OVER w / 2 + lead(n_calls, 6) OVER w / 2 + sum(n_calls) OVER (w ROWS BETWEEN 5 PRECEDING AND 5 FOLLOWING)) / 12 END AS trend
+      FROM g WINDOW w AS (PARTITION BY neighborhood ORDER BY month_start)),
+s AS (SELECT neighborhood, month(month_start) AS mo, avg(n_calls - trend) AS mean FROM t GROUP BY ALL),
+z AS (SELECT neighborhood, mo, mean - avg(mean) OVER (PARTITION BY neighborhood) AS seasonal FROM s)
+SELECT t.neighborhood, t.month_start, t.n_calls, t.trend, z.seasonal, t.n_calls - t.trend - z.seasonal AS remainder
+FROM t JOIN z ON z.neighborhood = t.neighborhood AND z.mo = month(t.month_start)"""

@@ -16,6 +16,7 @@ from emberlens.ml.features import (
     name_of_class,
     plan_labels,
     scaled,
+    split_hash,
 )
 from emberlens.operators.filters import labelled
 from emberlens.plans.base import typed_calls, with_typed
@@ -337,3 +338,35 @@ def call_group_feature_importance(spark: SparkSession, tables_dir: str) -> DataF
         for i, feature in enumerate(FEATURE_NAMES)
     ]
     return spark.createDataFrame(rows, "model string, feature string, importance double")
+
+
+# Depths that the tuning tries, and the parts that take turns in testing them.
+TUNED_DEPTHS, FOLDS = (2, 5, 8, 11), 3
+
+
+def call_group_model_tuning(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Choose the depth of the call-group tree by cross-validation, refit it, save it and test it.
+
+    All rows of a call are in one fold, so no tree is tested on a call that it
+    has seen. The chosen tree is saved below the shared folder.
+    """
+    rows, _, _ = model_rows(spark, tables_dir)
+    fold = (split_hash(F.col("call_number")) % FOLDS).cast("int").alias("fold")
+    data = clf.as_vectors(stored(rows.where(F.col("split").isNotNull()).select("features", "label", "split", fold), "tuning_rows"))
+    right = F.count_if(F.col("prediction") == F.col("label")).alias("n_correct")
+    train, test = data.where("split = 'train'").persist(), data.where("split = 'test'")
+    try:
+        n_rows, results = train.count(), []
+        for depth in TUNED_DEPTHS if n_rows else ():
+            trees = [clf.decision_tree(depth=depth).fit(train.where(F.col("fold") != i)) for i in range(FOLDS)]
+            tested = [tree.transform(train.where(F.col("fold") == i)).agg(right).first()[0] for i, tree in enumerate(trees)]
+            results.append((sum(tested), -depth))
+        best = -max(results)[1] if results else None
+        if best:
+            chosen = clf.decision_tree(depth=best).fit(train)
+            chosen.save(new_work_path(spark, "models"))
+            accuracy = chosen.transform(test).agg(F.avg((F.col("prediction") == F.col("label")).cast("int"))).first()[0]
+    finally:
+        train.unpersist()
+    table = [(-d, n_rows, n, n / n_rows, -d == best, accuracy if -d == best else None) for n, d in results]
+    return spark.createDataFrame(table, "max_depth int, n_rows bigint, n_correct bigint, accuracy double, chosen boolean, test_accuracy double")

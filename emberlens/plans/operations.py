@@ -78,7 +78,7 @@ def call_corrections_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stored(corrected, "corrected_calls")
 
 
-_CORRECTIONS_SQL = """cu AS (SELECT DISTINCT ON (update_id) update_id, call_number, unit_id,
+CORRECTIONS_SQL = """cu AS (SELECT DISTINCT ON (update_id) update_id, call_number, unit_id,
     upper(trim(op)) AS op, call_final_disposition, priority,
     try_strptime(on_scene_dttm, '%m/%d/%Y %I:%M:%S %p') AS on_scene_ts,
     CAST(changed_at AS TIMESTAMP) AS changed_at
@@ -91,7 +91,7 @@ k AS (SELECT call_number, unit_id,
     max(changed_at) AS last_changed_at
   FROM cu WHERE op IN ('U', 'D') GROUP BY call_number, unit_id)"""
 
-CALL_CORRECTIONS_MERGE_SQL = with_typed(DEDUP_SQL, _CORRECTIONS_SQL) + """
+CALL_CORRECTIONS_MERGE_SQL = with_typed(DEDUP_SQL, CORRECTIONS_SQL) + """
 SELECT d.call_number, d.unit_id, d.incident_number, d.call_type, d.call_type_group, d.call_date,
   d.received_ts, d.dispatch_ts, COALESCE(k.new_scene, d.on_scene_ts) AS on_scene_ts,
   COALESCE(k.new_disp, d.call_final_disposition) AS call_final_disposition,
@@ -272,7 +272,7 @@ def _lowest_unit_first(*cols: str):
     return F.struct(F.col("unit_id").isNull().alias("_no_unit"), "unit_id", *cols)
 
 
-def _calls_by_lowest_unit(dedup: DataFrame, cols: list[str]) -> DataFrame:
+def calls_by_lowest_unit(dedup: DataFrame, cols: list[str]) -> DataFrame:
     """One row per call with the given columns of its lowest-unit row."""
     best = F.min(_lowest_unit_first(*cols))
     return dedup.groupBy("call_number").agg(best.alias("_r")).select(
@@ -284,7 +284,7 @@ def repeat_calls_same_address(
     spark: SparkSession, tables_dir: str, within_s: int = 3600
 ) -> DataFrame:
     """Per address, calls and calls within an hour after the previous one there."""
-    calls = _calls_by_lowest_unit(current_calls(spark, tables_dir), ["address", "received_ts"])
+    calls = calls_by_lowest_unit(current_calls(spark, tables_dir), ["address", "received_ts"])
     calls = calls.where(F.col("address").isNotNull() & F.col("received_ts").isNotNull())
     counted = count_close_followers(calls, ["address"], "received_ts", within_s)
     return counted.where(F.col("n_follow") >= 1).select(
@@ -330,3 +330,64 @@ SELECT call_number, min(received_ts) AS received_ts,
   min(on_scene_ts) AS first_on_scene_ts,
   CAST(epoch(min(on_scene_ts)) - epoch(min(received_ts)) AS BIGINT) AS response_s
 FROM dedup GROUP BY call_number HAVING count(on_scene_ts) > 0"""
+
+
+# How a response to a call without cause ends.
+FALSE_CALL = "No Merit"
+HOUR_S, DAY_S = 3600, 86_400
+
+
+def false_call_burden(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per year and type, the unit responses to false calls and the travel minutes they cost."""
+    dedup = current_calls(spark, tables_dir).where(F.col("year").isNotNull())
+    false = F.coalesce(F.col("call_final_disposition") == FALSE_CALL, F.lit(False))
+    travel_s = F.unix_seconds("on_scene_ts") - F.unix_seconds("dispatch_ts")
+    counts = dedup.groupBy("year", "call_type").agg(
+        F.count(F.lit(1)).alias("n_responses"),
+        F.count_if(false).alias("n_false"),
+        F.coalesce(F.sum(F.when(false & (travel_s >= 0), travel_s)), F.lit(0)).alias("_lost_s"),
+    )
+    return counts.select(
+        "year",
+        "call_type",
+        "n_responses",
+        "n_false",
+        (F.col("n_false") / F.col("n_responses")).alias("false_share"),
+        (F.col("_lost_s") / 60).alias("lost_min"),
+    )
+
+
+FALSE_CALL_BURDEN_SQL = with_typed(DEDUP_SQL) + """
+SELECT year, call_type, count(*) AS n_responses, count(*) FILTER (WHERE call_final_disposition = 'No Merit') AS n_false,
+  n_false / n_responses AS false_share,
+  coalesce(sum(epoch(on_scene_ts) - epoch(dispatch_ts)) FILTER (
+    WHERE call_final_disposition = 'No Merit' AND on_scene_ts >= dispatch_ts), 0) / 60 AS lost_min
+FROM dedup WHERE year IS NOT NULL GROUP BY year, call_type"""
+
+
+def unit_hour_utilisation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per unit and hour of day, the minutes between dispatch and arrival and the calls they come from.
+
+    The time before an hour's share is known in closed form, so a row gives at
+    most 24 shares however long it lasts.
+    """
+    clock = lambda c: F.unix_date(F.to_date(c)) * DAY_S + F.hour(c) * HOUR_S + F.minute(c) * 60 + F.second(c)
+    busy = current_calls(spark, tables_dir).where(F.col("on_scene_ts") > F.col("dispatch_ts"))
+    busy = busy.select("unit_id", clock("dispatch_ts").cast("bigint").alias("a"), clock("on_scene_ts").cast("bigint").alias("b")).where("b > a")
+    first, last = F.floor(F.col("a") / HOUR_S), F.floor((F.col("b") - 1) / HOUR_S)
+    touched = busy.select("unit_id", "a", "b", F.explode(F.sequence(first, F.least(last, first + 23))).alias("_h"))
+    touched = touched.withColumn("hour", F.pmod("_h", F.lit(24)).cast("int"))
+    # Seconds of this hour of day from the start of 1970 up to a moment.
+    until = lambda t: F.floor(t / DAY_S) * HOUR_S + F.greatest(F.lit(0), F.least(F.lit(HOUR_S), F.pmod(t, F.lit(DAY_S)) - F.col("hour") * HOUR_S))
+    shares = touched.withColumn("_s", until(F.col("b")) - until(F.col("a")))
+    return shares.groupBy("unit_id", "hour").agg(F.count(F.lit(1)).alias("n_calls"), (F.sum("_s") / 60).alias("busy_min"))
+
+
+UNIT_HOUR_UTILISATION_SQL = with_typed(DEDUP_SQL) + """,
+i AS (SELECT call_number, unit_id, dispatch_ts, on_scene_ts,
+        unnest(generate_series(date_trunc('hour', dispatch_ts), on_scene_ts, INTERVAL 1 HOUR)) AS h
+      FROM dedup WHERE on_scene_ts > dispatch_ts),
+s AS (SELECT call_number, unit_id, CAST(hour(h) AS INTEGER) AS hour,
+        sum(epoch(least(on_scene_ts, h + INTERVAL 1 HOUR)) - epoch(greatest(dispatch_ts, h))) AS busy_s
+      FROM i GROUP BY ALL HAVING busy_s > 0)
+SELECT unit_id, hour, count(*) AS n_calls, sum(busy_s) / 60 AS busy_min FROM s GROUP BY unit_id, hour"""

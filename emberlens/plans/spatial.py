@@ -146,7 +146,8 @@ def kmeans_k_sweep(
     )
 
 
-def _stations(spark, tables_dir) -> list[tuple[str, float, float]]:
+def station_points(spark: SparkSession, tables_dir: str) -> list[tuple[str, float, float]]:
+    """Name, longitude and latitude of every station."""
     st = read_table(spark, tables_dir, "stations").select("station_area", "station_x", "station_y")
     rows = st.collect()
     return [(r["station_area"], float(r["station_x"]), float(r["station_y"])) for r in rows]
@@ -159,7 +160,7 @@ def station_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     check and evaluated as constants in each row's expression, which avoids
     pairing every place with every station through a join.
     """
-    stations = _stations(spark, tables_dir)
+    stations = station_points(spark, tables_dir)
     counts = location_counts(spark, tables_dir).where(
         F.col("x").isNotNull() & F.col("y").isNotNull()
     )
@@ -173,7 +174,7 @@ def station_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def _haversine_sql(lon1, lat1, lon2, lat2) -> str:
+def haversine_sql(lon1, lat1, lon2, lat2) -> str:
     return (
         f"2 * 6371.0 * asin(least(1.0, sqrt(pow(sin(radians({lat2} - {lat1}) / 2), 2) + "
         f"cos(radians({lat1})) * cos(radians({lat2})) * pow(sin(radians({lon2} - {lon1}) / 2), 2))))"
@@ -183,7 +184,7 @@ def _haversine_sql(lon1, lat1, lon2, lat2) -> str:
 STATION_COVERAGE_SQL = with_typed(NON_MEDICAL_SQL) + f""",
 lc AS (SELECT x, y, count(*) AS n_calls FROM nm WHERE x IS NOT NULL AND y IS NOT NULL GROUP BY x, y),
 d AS (SELECT lc.x, lc.y, lc.n_calls, s.station_area,
-        {_haversine_sql('lc.x', 'lc.y', 's.station_x', 's.station_y')} AS distance_km
+        {haversine_sql('lc.x', 'lc.y', 's.station_x', 's.station_y')} AS distance_km
       FROM lc, stations s)
 SELECT x, y, n_calls, station_area AS nearest_station, distance_km FROM d
 QUALIFY row_number() OVER (PARTITION BY x, y ORDER BY distance_km, station_area) = 1"""
@@ -208,7 +209,7 @@ def station_site_candidates(
         [(i, c[0], c[1]) for i, c in enumerate(fit.centers)],
         "cluster int, center_x double, center_y double",
     )
-    best = nearest_point(F.col("center_x"), F.col("center_y"), _stations(spark, tables_dir))
+    best = nearest_point(F.col("center_x"), F.col("center_y"), station_points(spark, tables_dir))
     return (
         centers.join(F.broadcast(weights), "cluster")
         .withColumn("_best", best)

@@ -91,3 +91,13 @@ def test_feature_importances_sum_to_one(spark, sf001):
     for _, part in imp.groupby("model"):
         assert abs(part.importance.sum() - 1.0) < 1e-6
         assert (part.importance >= 0).all()
+
+
+def test_tuning_chooses_the_best_depth(spark, sf0001):
+    rows = sorted(models.call_group_model_tuning(spark, sf0001).collect(), key=lambda r: r["max_depth"])
+    assert [r["max_depth"] for r in rows] == list(models.TUNED_DEPTHS)
+    train = models.train_test_split(spark, sf0001).where("split = 'train'").count()
+    assert {r["n_rows"] for r in rows} == {train}
+    best = max(rows, key=lambda r: (r["n_correct"], -r["max_depth"]))
+    assert [r["chosen"] for r in rows] == [r is best for r in rows]
+    assert [r["test_accuracy"] is not None for r in rows] == [r is best for r in rows]

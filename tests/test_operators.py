@@ -70,7 +70,7 @@ def test_read_call_csv_binds_titles(spark, tmp_path):
         'Unit ID,Call Number,Address,Data As Of\nE01,100,"1 Main St, Rear",x\nE02,,,y\n',
         encoding="utf-8",
     )
-    rows = read_call_csv(spark, str(path)).collect()
+    rows = read_call_csv(spark, str(path)).orderBy("unit_id").collect()
     assert rows[0]["unit_id"] == "E01" and rows[0]["call_number"] == "100"
     assert rows[0]["address"] == "1 Main St, Rear" and rows[0]["received_dttm"] is None
     assert rows[1]["call_number"] is None

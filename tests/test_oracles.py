@@ -3,7 +3,19 @@
 import pytest
 from pyspark.sql import functions as F
 
-from emberlens.plans import drops, frequency, ingest, models, operations, spatial, temporal
+from emberlens.plans import (
+    drops,
+    fire_patterns,
+    forecast,
+    frequency,
+    ingest,
+    models,
+    operations,
+    spatial,
+    station_planning,
+    temporal,
+    upkeep,
+)
 from emberlens.plans.base import DEDUP_SQL, typed_calls
 from tests.compare import assert_same
 
@@ -70,6 +82,15 @@ CASES = {
         operations.REPEAT_CALLS_SAME_ADDRESS_SQL,
     ),
     "first_unit_on_scene": (operations.first_unit_on_scene, operations.FIRST_UNIT_ON_SCENE_SQL),
+    "call_location_repair": (upkeep.call_location_repair, upkeep.CALL_LOCATION_REPAIR_SQL),
+    "call_volume_decomposition": (forecast.call_volume_decomposition, forecast.CALL_VOLUME_DECOMPOSITION_SQL),
+    "false_call_burden": (operations.false_call_burden, operations.FALSE_CALL_BURDEN_SQL),
+    "unit_hour_utilisation": (operations.unit_hour_utilisation, operations.UNIT_HOUR_UTILISATION_SQL),
+    "fire_hotspot_significance": (fire_patterns.fire_hotspot_significance, fire_patterns.FIRE_HOTSPOT_SIGNIFICANCE_SQL),
+    "near_repeat_fires": (fire_patterns.near_repeat_fires, fire_patterns.NEAR_REPEAT_FIRES_SQL),
+    "new_station_benefit": (station_planning.new_station_benefit, station_planning.NEW_STATION_BENEFIT_SQL),
+    "response_time_by_station_distance": (station_planning.response_time_by_station_distance, station_planning.RESPONSE_TIME_BY_STATION_DISTANCE_SQL),
+    "call_table_refresh": (upkeep.call_table_refresh, upkeep.CALL_TABLE_REFRESH_SQL),
 }
 
 
