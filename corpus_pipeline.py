@@ -21,7 +21,7 @@ def drop_poor_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove passages of three lines and more that an earlier document has already."""
+    """Remove passages of three lines and more, and whole shorter texts, that an earlier document has already."""
     return line_windows.remove_repeated_windows(docs).select(*docs.columns)
 
 

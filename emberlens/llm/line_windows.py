@@ -1,8 +1,9 @@
 """Line deduplication over overlapping windows of three lines.
 
-Every three consecutive lines of a text are hashed. A window that occurs more
-than once in the corpus stays where it occurs first; the lines that its later
-occurrences cover, merged over all windows of a text, are removed.
+Every three consecutive lines of a text are hashed; a text of fewer lines is one
+window. A window that occurs more than once in the corpus stays where it occurs
+first; the lines that its later occurrences cover, merged over all windows of a
+text, are removed.
 """
 
 from __future__ import annotations
@@ -20,16 +21,16 @@ WINDOW = 3
 def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", window: int = WINDOW) -> DataFrame:
     """Lines covered by later occurrences of a window: ``row`` (a key of id and text) and ``pos``."""
     rows = docs.select(row_key(doc_id, text).alias("row"), F.col(doc_id).alias("id"), F.transform(F.split(text, "\n"), lambda x: F.btrim(x, F.lit(BLANKS))).alias("lines"))
-    rows = rows.where(F.array_size("lines") >= window)
-    starts = F.sequence(F.lit(0), F.array_size("lines") - window)
-    part = lambda i: F.slice("lines", i + 1, F.lit(window))
+    rows = rows.where("lines is not null").withColumn("size", F.least(F.array_size("lines"), F.lit(window)))
+    starts = F.sequence(F.lit(0), F.array_size("lines") - F.col("size"))
+    part = lambda i: F.slice("lines", i + 1, F.col("size"))
     hashes = F.transform(starts, lambda i: F.when(F.array_max(part(i)) != "", F.xxhash64(part(i))))
-    windows = rows.select("row", "id", F.posexplode(hashes).alias("pos", "hash")).where("hash is not null")
+    windows = rows.select("row", "id", "size", F.posexplode(hashes).alias("pos", "hash")).where("hash is not null")
     place = F.struct(F.col("id").isNull().alias("no_id"), "id", "row", "pos")
     first = windows.groupBy("hash").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1").select("hash", "first")
     overlaps_first = (F.col("row") == F.col("first.row")) & (F.col("pos") < F.col("first.pos") + window)
     later = windows.join(first, "hash").where(~overlaps_first)
-    return later.select("row", F.explode(F.sequence("pos", F.col("pos") + window - 1)).alias("pos"))
+    return later.select("row", F.explode(F.sequence("pos", F.col("pos") + F.col("size") - 1)).alias("pos"))
 
 
 def remove_repeated_windows(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", window: int = WINDOW) -> DataFrame:
@@ -37,10 +38,10 @@ def remove_repeated_windows(docs: DataFrame, doc_id: str = "doc_id", text: str =
 
     Lines are compared without white space at their ends. The occurrence in the
     document with the smallest id, then at the lowest position, stays; null ids
-    come last. Windows of blank lines only are left alone, and so are texts of
-    fewer lines than a window and null texts. A text of which every line is a
-    repetition becomes empty. Rows that agree in id and text count as the same
-    document and are treated alike.
+    come last. A text of fewer lines than a window is a repetition if an earlier
+    text has just the same lines. Windows of blank lines only and null texts are
+    left alone. A text of which every line is a repetition becomes empty. Rows
+    that agree in id and text count as the same document and are treated alike.
     """
     return remove_lines(docs, repeated_lines(docs, doc_id, text, window), doc_id, text)
 

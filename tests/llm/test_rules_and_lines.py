@@ -15,6 +15,12 @@ def test_later_windows_are_removed(documents):
     assert got == {1: (rows[0][1], 0), 2: ("new\nend", 3), 3: ("a\nb\nx", 0), 4: ("r\nr\nr\nend", 4), 5: ("\n\n\n\n", 0), None: ("", 3), 6: (None, 0)}
 
 
+def test_copies_of_short_texts_are_removed(documents):
+    rows = [(1, "a"), (2, " a "), (3, "a\nb"), (4, "a\nb "), (5, "b"), (6, " \n"), (7, " \n"), (8, "a\nb\nc"), (9, ""), (None, "b"), (1, "a")]
+    got = sorted((r.doc_id or 99, r.text, r.n_removed) for r in line_windows.remove_repeated_windows(documents(rows)).collect())
+    assert got == [(1, "a", 0), (1, "a", 0), (2, "", 1), (3, "a\nb", 0), (4, "", 2), (5, "b", 0), (6, " \n", 0), (7, " \n", 0), (8, "a\nb\nc", 0), (9, "", 0), (99, "", 1)]
+
+
 def test_line_windows_take_odd_texts(documents, odd_documents):
     assert line_windows.remove_repeated_windows(odd_documents).count() == odd_documents.count()
     assert line_windows.remove_repeated_windows(documents([])).count() == 0
