@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from emberlens.llm.lines import BLANK, BLANKS, with_lines, without_lines
 from emberlens.llm.texts import put, read, row_key
 
-#: Distinct documents of a host in which a line may occur before it counts as boilerplate.
-MAX_DOCUMENTS = 100
+#: A line is boilerplate if it occurs in more than this share of its host's distinct texts, and in more texts than this number.
+MAX_SHARE, MAX_DOCUMENTS = 0.05, 5
 #: Share of a document's characters that must remain without boilerplate.
 MIN_REMAINING = 0.3
 #: Fewest words, and highest percentage of words in repeated three-word windows.
@@ -60,9 +60,11 @@ def normalised(line: Column) -> Column:
     return F.regexp_replace(F.btrim(F.lower(line), F.lit(BLANKS)), "[0-9]+", "0")
 
 
-def frequent_lines(docs: DataFrame, doc_id: str = "doc_id", host: str = "source", text: str = "text", max_documents: int = MAX_DOCUMENTS) -> DataFrame:
+def frequent_lines(docs: DataFrame, doc_id: str = "doc_id", host: str = "source", text: str = "text", max_documents: int = MAX_DOCUMENTS, max_share: float = MAX_SHARE) -> DataFrame:
     """Boilerplate lines: ``row`` (a key of id, text and host), ``pos`` and the line's ``chars``.
 
+    The limit grows with the host, so a line is judged alike however much of the
+    host is at hand; ``max_documents`` only spares lines of small hosts.
     Copies of a text count as one document of their host, so that a document
     isn't mistaken for boilerplate because it was delivered often. The document
     with the smallest id among those that share a line keeps it, so that no line
@@ -71,13 +73,15 @@ def frequent_lines(docs: DataFrame, doc_id: str = "doc_id", host: str = "source"
     lines = with_lines(docs, doc_id, text, host).select("row", "id", F.col(host).alias("host"), "copy", "pos", F.length("line").alias("chars"), normalised(F.col("line")).alias("line"))
     lines = lines.where("line <> ''").withColumn("line", F.xxhash64("line"))
     copies = lines.groupBy("host", "line", "copy").agg(F.min(F.struct("id", "row")).alias("first"))
-    frequent = copies.groupBy("host", "line").agg(F.count("*").alias("n"), F.min("first").alias("first")).where(F.col("n") > max_documents)
+    shared = copies.groupBy("host", "line").agg(F.count("*").alias("n"), F.min("first").alias("first")).where(F.col("n") > max_documents)
+    hosts = docs.where(F.col(text).isNotNull()).groupBy(F.col(host).alias("of")).agg(F.count_distinct(F.xxhash64(text)).alias("texts"))
+    frequent = shared.join(hosts, F.col("host").eqNullSafe(F.col("of"))).where(F.col("n") > max_share * F.col("texts")).select("host", "line", "first")
     same = F.col("l.host").eqNullSafe(F.col("f.host")) & (F.col("l.line") == F.col("f.line"))
     return lines.alias("l").join(frequent.alias("f"), same).where("l.row <> f.first.row").select("l.row", "l.pos", "l.chars")
 
 
 def judge_documents(
-    docs: DataFrame, doc_id: str = "doc_id", host: str = "source", text: str = "text", max_documents: int = MAX_DOCUMENTS, min_remaining: float = MIN_REMAINING
+    docs: DataFrame, doc_id: str = "doc_id", host: str = "source", text: str = "text", max_documents: int = MAX_DOCUMENTS, min_remaining: float = MIN_REMAINING, max_share: float = MAX_SHARE
 ) -> DataFrame:
     """Judge each document by its repetition and by its host's boilerplate.
 
@@ -88,7 +92,7 @@ def judge_documents(
     ones. It is kept if it passes them and enough of it remains. Null and empty
     texts have no words and fail. Documents with a null host form one host.
     """
-    boilerplate = frequent_lines(docs, doc_id, host, text, max_documents).groupBy("row").agg(F.sum("chars").alias("_boilerplate"), F.sort_array(F.collect_set("pos")).alias("_removed"))
+    boilerplate = frequent_lines(docs, doc_id, host, text, max_documents, max_share).groupBy("row").agg(F.sum("chars").alias("_boilerplate"), F.sort_array(F.collect_set("pos")).alias("_removed"))
     judged = text_statistics(docs, text).withColumns({"_row": row_key(doc_id, text, host), "_chars": F.length(text)})
     judged = judged.join(boilerplate.withColumnRenamed("row", "_row"), "_row", "left")
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED * F.col("n_words"))
@@ -98,9 +102,11 @@ def judge_documents(
     return put(judged, {"kept": ~F.col("base_failed") & (F.col("remaining") >= min_remaining)})
 
 
-def apply_quality_rules(docs: DataFrame, doc_id: str = "doc_id", host: str = "source", text: str = "text", max_documents: int = MAX_DOCUMENTS, min_remaining: float = MIN_REMAINING) -> DataFrame:
+def apply_quality_rules(
+    docs: DataFrame, doc_id: str = "doc_id", host: str = "source", text: str = "text", max_documents: int = MAX_DOCUMENTS, min_remaining: float = MIN_REMAINING, max_share: float = MAX_SHARE
+) -> DataFrame:
     """The documents that are kept, without their boilerplate lines and with their own columns."""
-    judged = judge_documents(docs.withColumn("_docs", F.struct(*docs.columns)), doc_id, host, text, max_documents, min_remaining).where("kept")
+    judged = judge_documents(docs.withColumn("_docs", F.struct(*docs.columns)), doc_id, host, text, max_documents, min_remaining, max_share).where("kept")
     return judged.select(*[F.col("cleaned").alias(c) if c == text else F.col(f"_docs.`{c}`").alias(c) for c in docs.columns])
 
 

@@ -62,6 +62,22 @@ def test_frequent_lines_of_a_host_are_removed(documents):
     assert all("Cookies" in r.cleaned for r in line_frequency.judge_documents(other, max_documents=4).collect()), "limits hold for each host"
 
 
+def test_verdicts_hold_when_the_corpus_grows(documents):
+    name = lambda i: "".join(chr(97 + int(d)) for d in str(i))
+    own = lambda i, n: " ".join(f"{name(i)}-{name(k)}" for k in range(n))
+    notice = " ".join(f"notice-{name(k)}" for k in range(60))
+
+    def text(i):
+        if i % 10 < 3:
+            return f"{notice}\n{own(i, 3)}"
+        return ("To be continued\n" if i % 25 == 4 else "Cookies\n" if i % 10 < 6 else "") + own(i, 60)
+
+    small, large = ({r.doc_id: (r.kept, r.cleaned) for r in line_frequency.judge_documents(documents([(i, text(i)) for i in range(n)])).where("doc_id < 40").collect()} for n in (40, 400))
+    assert small == large
+    assert [i for i in small if not small[i][0]] and all(small[i][0] == (i == 0 or i % 10 > 2) for i in small)
+    assert small[5][1] == own(5, 60) and small[29][1] == text(29), "a notice of many texts goes, a line of few stays"
+
+
 def test_quality_rules_take_odd_texts(odd_documents, documents):
     assert line_frequency.judge_documents(odd_documents, max_documents=1).count() == odd_documents.count()
     assert line_frequency.apply_quality_rules(documents([])).count() == 0
