@@ -23,20 +23,38 @@ RULES = (
     ("allow", "org", "/fr/"),
 )
 #: Characters of an n-gram, and the buckets that n-grams are hashed to.
-GRAM, BUCKETS = 4, 4096
-#: Hosts to learn from: unwanted ones (gambling, drugs, adult, advertising, spam) and ordinary ones.
-UNWANTED = (
-    "casino-win", "online-casino", "best-casino", "poker-bets", "free-bets", "sports-bets", "cheap-pills", "buy-pills",
-    "pills-shop", "adult-x", "adult-video", "xxx-adult", "ads-track", "ads-server", "click-track", "spam-farm",
-    "link-farm", "free-spam", "win-money", "cheap-loans",
-)
-WANTED = (
-    "library", "university", "museum", "weather", "news", "blog", "docs", "forum", "recipes", "gardening", "history",
-    "science", "theatre", "cycling", "music", "travel", "health", "archive", "research", "school", "the-times",
-    "city-council", "national-park", "train-station", "tennis", "photos", "letters", "radio", "stories", "teaching",
-    "engineering", "nation", "thinking", "reading", "northern", "weekend", "shoreline", "another", "mother", "instant",
-)
-PATHS = ("/", "/en/12.html", "/de/345/", "/fr/67", "/es/8901")
+GRAM, BUCKETS = 4, 1 << 16
+#: Hosts to learn from: unwanted ones (gambling, drugs, adult, advertising, spam, money) and ordinary ones, some with the same words.
+UNWANTED = """
+online-casino best-casino casino-royal casino-club mega-casino vegas-slots slots-online free-slots slot-machines lucky-slots poker-bets
+poker-room play-poker sports-bets bets-online betting-tips best-bets live-betting roulette-win big-win jackpot-win win-money bingo-jackpot
+lotto-win blackjack-online buy-pills pills-shop pills-online diet-pills cheap-viagra viagra-online buy-viagra cialis-online buy-cialis
+cheap-meds meds-online xanax-pills steroids-shop adult-video xxx-adult adult-chat adult-dating adults-only porn-tube free-porn porn-videos
+sex-cams live-sex sexy-girls hot-girls nude-cams webcam-girls xxx-movies escort-girls ads-server click-track track-ads ad-tracker
+ads-network pop-ads banner-ads click-ads tracking-pixel link-farm free-spam spam-links spam-mail seo-spam backlink-farm cheap-loans
+payday-loans quick-loans fast-cash easy-money free-money get-rich replica-watches cheap-replica viagra-shop viagra-sale generic-viagra
+viagra-pills viagra-pharmacy pill-store xxx-store slots-casino slots-palace slots-bonus royal-slots mega-slots slots-club
+""".split()
+WANTED = """
+library university museum weather news blog docs forum recipes gardening history science theatre cycling music travel health archive
+research school the-times city-council national-park train-station tennis photos letters radio stories teaching engineering nation
+thinking reading northern weekend shoreline another mother instant book-store music-store farm-shop dairy-farm farmers-market race-track
+kings-college free-library best-practice online-courses video-archive window-cleaning winter-sports sports-club adult-education
+cheap-flights chat-history hotel-rooms link-list tradition father brother nothing other-things thirteen leather lighthouse station
+hospital football-club art-gallery software mathematics kitchen furniture bakery-shop post-office local-history bicycle-repair
+""".split()
+#: Paths to learn from; an unwanted one makes a URL unwanted on any host.
+UNWANTED_PATHS = """
+/casino/ /casino/bonus /online-casino.html /best/casino-games /slots/free-spins /slots.html /poker/play-now /play/poker-room /bets/sports
+/sports-bets/today /betting/odds.html /roulette /jackpot/win-big /buy-viagra /viagra/order.html /pills/cheap /diet-pills/ /cialis-online.html
+/adult/videos /porn/free /free-porn.html /xxx/movies /sex-cams/live /live/sex /escorts/girls /ads/click /adclick/track /banner-ads/pop
+/payday-loans /cheap-loans/apply /free-money/ /replica-watches /spam/links
+""".split()
+WANTED_PATHS = """
+/ /en/12.html /de/345/ /fr/67 /es/8901 /en/2345 /de/678.html /fr/9012/ /es/34.html /about /contact.html /news/2021/05/ /wiki/history
+/products/garden-tools /images/logo.png /blog/first-steps /sports/results /books/online /docs/install/linux /recipes/soup.html
+/events/summer-fair /shop/books /video/lecture-3 /play/hamlet /links.html /downloads/free-fonts /live/weather /order/status
+""".split()
 
 
 def url_parts(url: Column) -> tuple[Column, Column]:
@@ -63,8 +81,14 @@ def character_grams(host: Column, path: Column) -> Column:
 
 
 def labelled_urls(spark: SparkSession) -> DataFrame:
-    """The table to learn from: ``url`` and ``unwanted`` (1 or 0)."""
-    rows = [(f"http://{sub}{name}.example{path}", label) for label, names in ((1.0, UNWANTED), (0.0, WANTED)) for name in names for sub, path in zip(("", "www.", "m.", "blog.", ""), PATHS, strict=True)]
+    """The table to learn from: ``url`` and ``unwanted`` (1 or 0).
+
+    Most of it is ordinary, as most URLs are, so that unknown hosts are allowed.
+    """
+    subs = ("", "www.", "m.", "blog.")
+    some = lambda paths, at, n: [paths[(n * at + k) % len(paths)] for k in range(n)]
+    groups = ((1.0, UNWANTED, WANTED_PATHS, 7), (0.0, WANTED, WANTED_PATHS, len(WANTED_PATHS)), (1.0, WANTED, UNWANTED_PATHS, 4))
+    rows = [(f"http://{subs[k % 4]}{name}.example{path}", label) for label, names, paths, n in groups for at, name in enumerate(names) for k, path in enumerate(some(paths, at, n))]
     return spark.createDataFrame(rows, "url string, unwanted double")
 
 

@@ -139,6 +139,17 @@ def test_urls(spark):
     assert got[7] == ("my.museum.example", "/en/5", None, "allow")
 
 
+def test_urls_that_were_not_learned(spark):
+    hosts = {"block": ["casino-win", "free-bets", "cheap-pills", "ads-track", "spam-farm", "adult-x", "slots-king", "viagra-store"], "allow": ["town-hall", "chess-club", "orchard", "gazette", "dentist"]}
+    paths = {"block": ["/casino/poker-bets", "/cheap/viagra-pills", "/slots/jackpot.html"], "allow": ["/en/4711", "/garden/roses.html", "/staff/list"]}
+    assert not {h for group in hosts.values() for h in group} & {*url_filter.UNWANTED, *url_filter.WANTED}
+    assert not {p for group in paths.values() for p in group} & {*url_filter.UNWANTED_PATHS, *url_filter.WANTED_PATHS}
+    rows = [(f"http://{h}.example.com/en/77", v) for v in hosts for h in hosts[v]] + [(f"http://town-hall.example.com{p}", v) for v in paths for p in paths[v]]
+    model = url_filter.fit_url_model(url_filter.labelled_urls(spark))
+    judged = url_filter.judge_urls(spark.createDataFrame(rows, "url string, want string"), model, rules=()).collect()
+    assert [(r.url, round(r.score, 2)) for r in judged if r.verdict != r.want] == []
+
+
 def test_rules_learn_from_labels(spark, documents, odd_documents):
     draw = random.Random(4)
     word = lambda: "".join(draw.choices("abcdefgh", k=5))
