@@ -70,15 +70,15 @@ def put(df: DataFrame, cols: dict[str, Column]) -> DataFrame:
     return df.select(*[df[f"`{c}`"] for c in df.columns if c.lower() not in taken], *[c.alias(n) for n, c in cols.items()])
 
 
-def chunks(texts: pa.Array) -> Iterator[pa.Array]:
-    """Runs of rows of about ``CHUNK_BYTES``; a null text becomes an empty one."""
+def chunks(texts: pa.Array, size: int = CHUNK_BYTES) -> Iterator[pa.Array]:
+    """Runs of rows of about ``size`` bytes; a null text becomes an empty one."""
     texts = texts.cast(pa.large_string()).fill_null("")
     if len(texts) == 0:
         return
     ends = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
     at = 0
     while at < len(texts):
-        stop = max(at + 1, int(np.searchsorted(ends, ends[at] + CHUNK_BYTES, "right")) - 1)
+        stop = max(at + 1, int(np.searchsorted(ends, ends[at] + size, "right")) - 1)
         yield texts.slice(at, stop - at)
         at = stop
 
