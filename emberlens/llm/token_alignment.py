@@ -11,8 +11,9 @@ from __future__ import annotations
 import hashlib
 import json
 import os
+from array import array
 from collections.abc import Iterator
-from itertools import pairwise
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +26,7 @@ from emberlens.llm.byte_bpe import SPLIT, Vocabulary
 from emberlens.llm.texts import Shared, bytes_of, chunks, new_folder, read
 
 #: Windows that a worker remembers before it starts afresh.
-REMEMBERED = 500_000
+REMEMBERED = 400_000
 #: Characters from which a text is left to the slower encoder, which takes texts of any length.
 LONG = 100_000
 ALIGNED = "struct<n_a:bigint,n_b:bigint,n_groups:bigint,n_links:bigint,groups:string,pairs:array<bigint>,times:array<bigint>>"
@@ -64,30 +65,36 @@ class Tokens:
         self.lengths = np.array([len(b) for b in by_id])
         self.spaced = np.array([b[:1] == b" " for b in by_id])
 
-    def spell(self, ids: np.ndarray) -> np.ndarray:
-        return bytes_of(self.bytes.take(pa.array(ids)))[0]
+    def spell(self, ids: np.ndarray, counts: np.ndarray) -> list[bytes]:
+        """The bytes of several texts' tokens, given in a row with the number of each text's."""
+        data, offsets = bytes_of(self.bytes.take(pa.array(ids)))
+        return [data[start:end].tobytes() for start, end in pairwise(offsets[np.append(0, np.cumsum(counts))].tolist())]
 
 
 def groups_of(a: list[int], b: list[int], a_lengths: list[int], b_lengths: list[int]) -> tuple[str, int, list[int]]:
     """Align the ids of a window: its groups as text, their number, and all overlapping pairs.
 
-    A pair is one number, the id of A times 2**32 plus that of B.
+    The lengths are those of all tokens, by id. A pair is one number, the id of
+    A times 2**32 plus that of B.
     """
-    groups, pairs, i, j = [], [], 0, 0
+    text, n, pairs, i, j = "", 0, [], 0, 0
     while i < len(a):
-        first_i, first_j, ends = i, j, [a_lengths[i], b_lengths[j]]
+        own, other = str(a[i]), str(b[j])
+        ahead = a_lengths[a[i]] - b_lengths[b[j]]  # how far the tokens of A reach beyond those of B
         pairs.append((a[i] << 32) + b[j])
-        while ends[0] != ends[1]:
-            if ends[0] < ends[1]:
+        while ahead:
+            if ahead < 0:
                 i += 1
-                ends[0] += a_lengths[i]
+                ahead += a_lengths[a[i]]
+                own += f",{a[i]}"
             else:
                 j += 1
-                ends[1] += b_lengths[j]
+                ahead -= b_lengths[b[j]]
+                other += f",{b[j]}"
             pairs.append((a[i] << 32) + b[j])
-        i, j = i + 1, j + 1
-        groups.append(",".join(map(str, a[first_i:i])) + "|" + ",".join(map(str, b[first_j:j])))
-    return ";".join(groups), len(groups), pairs
+        i, j, n = i + 1, j + 1, n + 1
+        text += f"{own}|{other};"
+    return text, n, pairs
 
 
 class Aligner:
@@ -107,28 +114,30 @@ class Aligner:
         for token, i in self.ranks.items():
             by_id[i] = token
         self.a, self.b = Tokens(by_id), Tokens(piece_bytes(self.b_model))
+        self.a_lengths, self.b_lengths = self.a.lengths.tolist(), self.b.lengths.tolist()
         self.windows: dict[bytes, tuple[str, int, list[int]]] = {}
         self.ready = True
 
-    def encode_a(self, text: str) -> list[int]:
+    def encode_a(self, text: str) -> np.ndarray:
         if len(text) < LONG:
-            return self.a_fast.encode_ordinary(text)
+            return self.a_fast.encode_to_numpy(text, disallowed_special=())
         self.a_any = self.a_any or Vocabulary(list(self.ranks), list(self.ranks.values()))
-        return self.a_any.encode(pa.array([text], pa.large_string()))[0].tolist()
+        return self.a_any.encode(pa.array([text], pa.large_string()))[0]
 
     def align(self, texts: pa.Array, digest: bool) -> pa.Array:
         """Results for each text, in the form of ``ALIGNED``."""
         if not self.ready:
             self.prepare()
         rows = texts.to_pylist()
-        ids_a, ids_b = [self.encode_a(" " + t) if t else [] for t in rows], self.b_model.encode(rows, num_threads=1)
-        good = []
-        for i, text in enumerate(rows):
-            whole = (" " + text).encode() if text else b""
-            if ids_a[i] and ids_b[i] and all(t.spell(np.array(ids)).tobytes() == whole for t, ids in ((self.a, ids_a[i]), (self.b, ids_b[i]))):
-                good.append(i)
-        n_a, n_b = (np.array([len(ids[i]) for i in good], np.int64) for ids in (ids_a, ids_b))
-        a, b = (np.array([x for i in good for x in ids[i]], np.int32) for ids in (ids_a, ids_b))
+        ids_a = [self.encode_a(" " + t) if t else np.empty(0, np.uint32) for t in rows]
+        ids_b = self.b_model.encode(rows, num_threads=1)
+        n_a, n_b = (np.fromiter(map(len, ids), np.int64, len(rows)) for ids in (ids_a, ids_b))
+        a, b = np.concatenate([np.empty(0, np.int64), *ids_a]).astype(np.int32), np.fromiter(chain.from_iterable(ids_b), np.int32, n_b.sum())
+        whole = [(b" " + t.encode() if t else b"") for t in rows]
+        same = [[text == own for text, own in zip(whole, tokens.spell(ids, n), strict=True)] for tokens, ids, n in ((self.a, a, n_a), (self.b, b, n_b))]
+        fits = np.logical_and(*same) & (n_a > 0) & (n_b > 0)
+        a, b = a[np.repeat(fits, n_a)], b[np.repeat(fits, n_b)]
+        good, n_a, n_b = np.flatnonzero(fits), n_a[fits], n_b[fits]
 
         # All good texts lie on one line of bytes, on which both tokenisers' texts end at the same places.
         end_a, end_b = np.cumsum(self.a.lengths[a]), np.cumsum(self.b.lengths[b])
@@ -149,7 +158,7 @@ class Aligner:
         known = [self.window(k) for k in found.dictionary.to_pylist()]
 
         offsets = np.append(0, ends)
-        letters, edges = bytes_of(pa.array([w[0] + ";" for w in known], pa.large_string()).take(window))
+        letters, edges = bytes_of(pa.array([w[0] for w in known], pa.large_string()).take(window))
         joined = [letters[start : end - 1].tobytes() for start, end in pairwise(edges[offsets].tolist())]
         n_groups = np.append(0, np.cumsum(np.array([w[1] for w in known], np.int64)[window.to_numpy()]))
         lists = pa.array([w[2] for w in known], pa.large_list(pa.int64())).take(window)
@@ -166,7 +175,7 @@ class Aligner:
 
         own = np.append(0, np.cumsum(per_text(np.bincount(text, minlength=len(good))).to_numpy())).astype(np.int32)
         groups = [""] * len(rows)
-        for i, value in zip(good, joined, strict=True):
+        for i, value in zip(good.tolist(), joined, strict=True):
             groups[i] = hashlib.sha256(value).hexdigest() if digest else value.decode()
         columns = {
             "n_a": per_text(n_a),
@@ -182,10 +191,9 @@ class Aligner:
     def window(self, key: bytes) -> tuple[str, int, list[int]]:
         known = self.windows.get(key)
         if known is None:
-            ids = np.frombuffer(key, np.int32)
-            middle = int(np.flatnonzero(ids == -1)[0])
-            a, b = ids[:middle], ids[middle + 1 :]
-            known = groups_of(a.tolist(), b.tolist(), self.a.lengths[a].tolist(), self.b.lengths[b].tolist())
+            ids = array("i", key).tolist()
+            middle = ids.index(-1)
+            known = groups_of(ids[:middle], ids[middle + 1 :], self.a_lengths, self.b_lengths)
             if len(self.windows) >= REMEMBERED:
                 self.windows.clear()
             self.windows[key] = known

@@ -76,4 +76,4 @@ def test_both_encoders_agree_on_long_texts():
     aligner = token_alignment.Aligner(*PATHS)
     aligner.prepare()
     for text in (" a b" * 30_000, "x1." * 40_000, " " * 120_000 + "a", "word\n" * 30_000):
-        assert aligner.encode_a(text) == aligner.a_fast.encode_ordinary(text)
+        assert aligner.encode_a(text).tolist() == aligner.a_fast.encode_ordinary(text)
