@@ -6,10 +6,12 @@ in which both phrases that it consists of, all words but the last and all but
 the first, have reached the threshold, and until each shard was scanned once
 since. So one scan counts phrases of several lengths, and few in vain.
 
-Phrases that reached the threshold are kept as a Bloom filter of fixed size, so
-what the executors are sent doesn't grow with the corpus. A phrase that the
-filter takes for frequent by mistake is counted like any other; all results
-come from exact counts of the phrases' text.
+A phrase reaches the threshold when one shard holds its share of it, as at
+least one shard must if the phrase is frequent. So a shard's counts are added
+up once and needn't be kept. All that is kept is a Bloom filter of the phrases
+that reached the threshold. Its size is fixed, so what the executors are sent
+doesn't grow with the corpus; a phrase that it takes for frequent by mistake is
+only counted in vain. A last scan counts the phrases that passed by their text.
 """
 
 from __future__ import annotations
@@ -30,16 +32,17 @@ LONGEST, LEAST = 4, 30
 SHARDS = 3
 #: 64-bit words of the filter; it tells about a tenth as many phrases apart as it has bits.
 FILTER_WORDS = 1 << 20
-#: Bytes of text that are counted at a time, and rows of counts that a task adds up before it hands them on.
-SCAN_BYTES, HELD_ROWS = 4 << 20, 1_000_000
+#: Bytes of text that are counted at a time.
+SCAN_BYTES = 4 << 20
 #: Share of a phrase's occurrences, in percent, from which a longer phrase that contains it replaces it.
 ABSORBED = 80
 #: These end a piece of text; no phrase runs across them.
 BREAKS = np.isin(np.arange(256), list(b".,;:!?\n\v\f\r"))
 #: Bytes of words in lower case, 0 for those between words. A zero byte belongs to words and stands as 255, which no text has.
 LETTERS = np.array([255 if b == 0 else 0 if b in b" \t" or BREAKS[b] else b + 32 if 65 <= b <= 90 else b for b in range(256)], np.uint8)
-COUNTS = "lang string, words int, phrase string, key bigint, n bigint"
-COUNTS_ARROW = pa.schema([("lang", pa.string()), ("words", pa.int32()), ("phrase", pa.string()), ("key", pa.int64()), ("n", pa.int64())])
+KEYS, COUNTS = "key bigint, longest boolean, n bigint", "lang string, words int, phrase string, n bigint"
+KEYS_ARROW = pa.schema([("key", pa.int64()), ("longest", pa.bool_()), ("n", pa.int64())])
+COUNTS_ARROW = pa.schema([("lang", pa.string()), ("words", pa.int32()), ("phrase", pa.string()), ("n", pa.int64())])
 UNKNOWN = "und"
 
 
@@ -62,102 +65,121 @@ class Frequent:
         return key.bitwiseAND(size - 1), bits[0].bitwiseOR(bits[1]).bitwiseOR(bits[2])
 
 
-def count_phrases(texts: pa.Array, langs: pa.Array, now: Frequent | None, before: Frequent | None, longest: int) -> Iterator[pa.RecordBatch]:
-    """Counts of the phrases that ``now`` activates and ``before`` didn't; words only if there is no ``before``."""
-    mapped, starts, ends, first = words_of(texts, LETTERS)
-    if not len(starts):
-        return
-    data, _ = bytes_of(texts)
-    piece = np.cumsum(BREAKS[data])[starts]
-    text = np.repeat(np.arange(len(texts)), np.diff(first))
-    follows = (piece[1:] == piece[:-1]) & (text[1:] == text[:-1])
-    offsets = np.concatenate(([0], np.cumsum(ends - starts)))
-    found = pa.Array.from_buffers(pa.large_binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(mapped[mapped != 0])]).dictionary_encode()
-    word, names = found.indices.to_numpy().astype(np.int64), found.dictionary
-    hashes = slice_hashes(*(lambda d, o: (d, o[:-1], o[1:]))(*bytes_of(names)))
-    of_text = langs.dictionary_encode()
-    lang, lang_hashes = of_text.indices.to_numpy()[text], slice_hashes(*(lambda d, o: (d, o[:-1], o[1:]))(*bytes_of(of_text.dictionary)))
-
-    # ``gram`` numbers the phrase of ``size`` words that begins at each word, -1 where none is counted
-    distinct, at, gram, n = np.unique(lang * len(names) + word, return_index=True, return_inverse=True, return_counts=True)
-    keys = mixed(lang_hashes[lang[at]] * np.uint64(FACTOR) + hashes[word[at]])
-    fresh = np.full(len(distinct), before is None)
-    for size in range(1, longest + 1):
+class Phrases:
+    """The phrases of some texts, first of one word, then always one word longer.
+
+    ``gram`` has the number of the phrase that begins at each word, or -1.
+    For each number there are a place where the phrase begins, how often it
+    occurs and a hash of it together with its language.
+    """
+
+    def __init__(self, texts: pa.Array, langs: pa.Array):
+        mapped, starts, ends, first = words_of(texts, LETTERS)
+        data, _ = bytes_of(texts)
+        piece = np.searchsorted(np.flatnonzero(BREAKS[data]), starts)
+        text = np.repeat(np.arange(len(texts)), np.diff(first))
+        self.follows = (piece[1:] == piece[:-1]) & (text[1:] == text[:-1])
+        offsets = np.concatenate(([0], np.cumsum(ends - starts)))
+        found = pa.Array.from_buffers(pa.large_binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(mapped[mapped != 0])]).dictionary_encode()
+        self.word, self.names, self.zeros = found.indices.to_numpy().astype(np.int64), found.dictionary, not data.all()
+        langs = langs.dictionary_encode()
+        self.lang, self.langs = langs.indices.to_numpy()[text], langs.dictionary
+        self.hashes, lang_hashes = (slice_hashes(data, at[:-1], at[1:]) for data, at in map(bytes_of, (self.names, self.langs)))
+        self.size = 1
+        _, self.at, self.gram, self.n = np.unique(self.lang * len(self.names) + self.word, return_index=True, return_inverse=True, return_counts=True)
+        self.keys = mixed(lang_hashes[self.lang[self.at]] * np.uint64(FACTOR) + self.hashes[self.word[self.at]])
+
+    def lengthen(self, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Go on to phrases of one word more, made of two ``frequent`` ones. Returns the numbers of these two for each."""
+        gram = self.gram
+        both = (gram[:-1] >= 0) & (gram[1:] >= 0) & frequent[gram[:-1]] & frequent[gram[1:]]
+        where = np.flatnonzero(both & self.follows if self.size == 1 else both)
+        _, first, inverse, self.n = np.unique(gram[where] * len(self.keys) + gram[where + 1], return_index=True, return_inverse=True, return_counts=True)
+        self.at = where[first]
+        parts = gram[self.at], gram[self.at + 1]
+        self.keys = mixed(self.keys[parts[0]] * np.uint64(FACTOR) + self.hashes[self.word[self.at + self.size]])
+        self.gram = np.full(len(gram), -1)
+        self.gram[where] = inverse
+        self.size += 1
+        return parts
+
+    def counts(self, some: np.ndarray) -> pa.RecordBatch:
+        """Language, text and count of some of the phrases."""
+        at = self.at[some]
+        phrase = pc.binary_join_element_wise(*[self.names.take(pa.array(self.word[at + i])) for i in range(self.size)], pa.scalar(b" ", pa.large_binary()))
+        if self.zeros:
+            phrase = pa.array([p.replace(b"\xff", b"\0") for p in phrase.to_pylist()], pa.large_binary())
+        columns = [self.langs.take(pa.array(self.lang[at])).cast(pa.string()), pa.array(np.full(len(at), self.size, np.int32)), phrase.cast(pa.large_string()).cast(pa.string()), pa.array(self.n[some])]
+        return pa.record_batch(columns, COUNTS_ARROW)
+
+
+def new_counts(phrases: Phrases, now: Frequent, before: Frequent | None, longest: int) -> Iterator[pa.RecordBatch]:
+    """Counts of the phrases that ``now`` activates and ``before`` didn't; words count if there is no ``before``."""
+    fresh = np.full(len(phrases.keys), before is None)
+    while True:
         if fresh.any():
-            own, count = at[fresh], n[fresh]
-            phrase = pc.binary_join_element_wise(*[names.take(pa.array(word[own + i])) for i in range(size)], pa.scalar(b" ", pa.large_binary()))
-            if not data.all():
-                phrase = pa.array([p.replace(b"\xff", b"\0") for p in phrase.to_pylist()], pa.large_binary())
-            columns = [of_text.dictionary.take(pa.array(lang[own])), pa.array(np.full(len(own), size, np.int32)), phrase.cast(pa.large_string()).cast(pa.string()), pa.array(keys[fresh].view(np.int64)), pa.array(count)]
-            yield pa.record_batch(columns, COUNTS_ARROW)
-        if now is None or size == longest:
+            n = int(fresh.sum())
+            yield pa.record_batch([pa.array(phrases.keys[fresh].view(np.int64)), pa.array(np.full(n, phrases.size == longest)), pa.array(phrases.n[fresh])], KEYS_ARROW)
+        if phrases.size == longest or not len(fresh):
             return
-        frequent, earlier = now.has(keys), before.has(keys) if before else np.zeros(len(keys), bool)
-        pairs = (gram[:-1] >= 0) & (gram[1:] >= 0) & frequent[gram[:-1]] & frequent[gram[1:]]
-        if size == 1:
-            pairs &= follows
-        where = np.flatnonzero(pairs)
-        if not len(where):
+        earlier = before.has(phrases.keys) if before else np.zeros(len(fresh), bool)
+        left, right = phrases.lengthen(now.has(phrases.keys))
+        fresh = ~(earlier[left] & earlier[right])
+
+
+def passed_counts(phrases: Phrases, shorter: Frequent, whole: Frequent, longest: int) -> Iterator[pa.RecordBatch]:
+    """Counts of the phrases in the filters, by text, and of all words of a language as an empty phrase of no words."""
+    n = np.bincount(phrases.lang, minlength=len(phrases.langs))
+    yield pa.record_batch([phrases.langs.cast(pa.string()), pa.array(np.zeros(len(n), np.int32)), pa.array([""] * len(n)), pa.array(n)], COUNTS_ARROW)
+    while len(phrases.keys):
+        passed = (whole if phrases.size == longest else shorter).has(phrases.keys)
+        yield phrases.counts(passed)
+        if phrases.size == longest:
             return
-        distinct, at, inverse, n = np.unique(gram[where] * len(keys) + gram[where + 1], return_index=True, return_inverse=True, return_counts=True)
-        at = where[at]
-        fresh = ~(earlier[gram[at]] & earlier[gram[at + 1]])
-        keys = mixed(keys[gram[at]] * np.uint64(FACTOR) + hashes[word[at + size]])
-        gram = np.full(len(word), -1)
-        gram[where] = inverse
-
-
-def summed(parts: list[pa.RecordBatch]) -> pa.Table:
-    table = pa.Table.from_batches(parts, COUNTS_ARROW).group_by(["lang", "words", "phrase", "key"]).aggregate([("n", "sum")])
-    return table.rename_columns(["lang", "words", "phrase", "key", "n"])
+        phrases.lengthen(passed)
 
 
 def phrase_counts(docs: DataFrame, text: str = "text", lang: str = "lang", least: int = LEAST, longest: int = LONGEST, shards: int = SHARDS, filter_words: int = FILTER_WORDS) -> DataFrame:
-    """Exact counts of all words, and of all phrases up to ``longest`` words that can occur ``least`` times.
+    """Exact counts ``a`` of the words and phrases that occur at least ``least`` times.
 
     Columns: ``lang``, ``words``, ``phrase`` (single spaces between words) and
-    ``n``; a phrase has several rows, whose ``n`` add up to its count. Words
-    lie between spaces and tabs, phrases within the pieces between ``.,;:!?``
-    and line ends; A to Z are in lower case. Null and empty texts have none. A
-    null language is ``und``. Repeated rows count each time.
+    ``a``. An empty phrase of 0 words has the number of all words of the
+    language. Words lie between spaces and tabs, phrases within the pieces
+    between ``.,;:!?`` and line ends; A to Z are in lower case. Null and empty
+    texts have none. A null language is ``und``. Repeated rows count each time.
     """
     spark = docs.sparkSession
-    corpus, counts, schema = new_folder(spark), new_folder(spark), "lang string, text string, shard int"
+    folder, schema = new_folder(spark), "lang string, text string, shard int"
     shard = (F.monotonically_increasing_id() % shards).cast("int").alias("shard")
     rows = docs.select(F.coalesce(F.col(lang).cast("string"), F.lit(UNKNOWN)).alias("lang"), F.col(text).alias("text")).where("text <> ''")
-    rows.select("*", shard).write.partitionBy("shard").parquet(corpus)
+    rows.select("*", shard).write.partitionBy("shard").parquet(folder)
+    corpus = spark.read.schema(schema).parquet(folder)
 
-    def scan(step: int, now: Shared | None, before: Shared | None) -> None:
-        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            held: list[pa.RecordBatch] = []
+    def scan(part: DataFrame, returns: str, count, *filters: Shared | None) -> DataFrame:
+        def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 at = 0
-                for part in chunks(batch["text"], SCAN_BYTES):
-                    held += count_phrases(part, batch["lang"].slice(at, len(part)).cast(pa.large_string()), now and now.value, before and before.value, longest)
-                    at += len(part)
-                    if sum(map(len, held)) > HELD_ROWS:
-                        held = summed(held).to_batches()
-                        if sum(map(len, held)) > HELD_ROWS // 2:
-                            yield from held
-                            held = []
-            if held:
-                yield from summed(held).to_batches()
-
-        shard = spark.read.schema(schema).parquet(corpus).where(F.col("shard") == step % shards)
-        shard.select("lang", "text").mapInArrow(count, COUNTS).write.parquet(f"{counts}/step={step}")
-
-    bits, filters = np.zeros(filter_words, np.uint64), []
-    while len(filters) <= shards or not np.array_equal(filters[-1].value.bits, filters[-1 - shards].value.bits):
+                for texts in chunks(batch["text"], SCAN_BYTES):
+                    phrases = Phrases(texts, batch["lang"].slice(at, len(texts)).cast(pa.large_string()))
+                    yield from count(phrases, *[f and f.value for f in filters], longest)
+                    at += len(texts)
+
+        return part.select("lang", "text").mapInArrow(counted, returns)
+
+    filters: list[Shared] = []
+    shorter, whole = np.zeros(filter_words, np.uint64), np.zeros(filter_words, np.uint64)
+    while len(filters) < shards or not np.array_equal(shorter, filters[-shards].value.bits):
         step = len(filters)
-        filters.append(Shared(spark, Frequent(bits.copy())))
-        scan(step, filters[step], filters[step - shards] if step >= shards else None)
-        # A phrase's cycle spans as many steps as there are shards, so later steps needn't look further back.
-        recent = spark.read.schema(COUNTS).parquet(*[f"{counts}/step={s}" for s in range(max(0, step + 1 - shards), step + 1)])
-        reached = recent.where(F.col("words") < longest).groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+        filters.append(Shared(spark, Frequent(shorter.copy())))
+        counts = scan(corpus.where(F.col("shard") == step % shards), KEYS, new_counts, filters[step], filters[step - shards] if step >= shards else None)
+        reached = counts.groupBy("key", "longest").agg(F.sum("n").alias("n")).where(F.col("n") >= -(-least // shards))
         number, mask = Frequent.columns(F.col("key"), filter_words)
-        new = reached.groupBy(number.alias("number")).agg(F.bit_or(mask).alias("mask")).toArrow()
-        bits[new["number"].to_numpy()] |= new["mask"].to_numpy().view(np.uint64)
-    return spark.read.schema(COUNTS).parquet(*[f"{counts}/step={s}" for s in range(len(filters))]).drop("key")
+        found = reached.groupBy("longest", number.alias("number")).agg(F.bit_or(mask).alias("mask")).toArrow()
+        for bits, wanted in ((shorter, False), (whole, True)):
+            new = found.filter(pc.equal(found["longest"], wanted))
+            bits[new["number"].to_numpy()] |= new["mask"].to_numpy().view(np.uint64)
+    counts = scan(corpus, COUNTS, passed_counts, *[Shared(spark, Frequent(bits)) for bits in (shorter, whole)])
+    return counts.groupBy("lang", "words", "phrase").agg(F.sum("n").alias("a")).where((F.col("a") >= least) | (F.col("words") == 0))
 
 
 def find_collocations(docs: DataFrame, text: str = "text", lang: str = "lang", least: int = LEAST, longest: int = LONGEST, most: int = 2_000, shards: int = SHARDS) -> DataFrame:
@@ -172,10 +194,9 @@ def find_collocations(docs: DataFrame, text: str = "text", lang: str = "lang", l
     Texts are read as in ``phrase_counts``; an empty table gives no rows.
     """
     spark, folder = docs.sparkSession, new_folder(docs.sparkSession)
-    counts = phrase_counts(docs, text, lang, least, longest, shards)
-    counts.groupBy("lang", "words", "phrase").agg(F.sum("n").alias("a")).where(F.col("a") >= least).write.parquet(folder)
-    frequent = spark.read.schema("lang string, words int, phrase string, a bigint").parquet(folder)
-    totals = counts.where("words = 1").groupBy("lang").agg(F.sum("n").alias("n"))
+    phrase_counts(docs, text, lang, least, longest, shards).write.parquet(folder)
+    counts = spark.read.schema("lang string, words int, phrase string, a bigint").parquet(folder)
+    frequent, totals = counts.where("words > 0"), counts.where("words = 0").select("lang", F.col("a").alias("n"))
     exact = lambda c: F.col(c).cast("decimal(20,0)")
 
     phrases = frequent.where("words > 1").withColumn("list", F.split("phrase", " "))

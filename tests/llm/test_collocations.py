@@ -48,8 +48,8 @@ def test_collocations_match_counts_of_all_phrases(spark, shards):
 def test_a_tiny_filter_changes_nothing(spark):
     draw = random.Random(6)
     docs = spark.createDataFrame([(" ".join(draw.choices(WORDS, k=50)), "en") for _ in range(40)], "text string, lang string")
-    totals = lambda words: {(r.phrase, r.n) for r in collocations.phrase_counts(docs, least=12, filter_words=words).groupBy("phrase").agg({"n": "sum"}).toDF("phrase", "n").where("n >= 12").collect()}
-    assert totals(1) == totals(1 << 12)
+    one, many = (sorted(map(tuple, collocations.phrase_counts(docs, least=12, filter_words=words).collect())) for words in (1, 1 << 12))
+    assert one == many and len(one) > 20
 
 
 def test_odd_documents(spark, odd_documents):
