@@ -17,6 +17,7 @@ from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -29,6 +30,9 @@ from emberlens.llm.texts import Shared, bytes_of, chunks, new_folder, read
 REMEMBERED = 400_000
 #: Characters from which a text is left to the slower encoder, which takes texts of any length.
 LONG = 100_000
+WINDOWS = pa.schema([("key", pa.large_binary()), ("text", pa.large_string()), ("n_groups", pa.int64()), ("pairs", pa.large_list(pa.int64()))])
+#: Bytes of text that are aligned at a time, and pairs whose counts are sent to the executors at once.
+TEXT_BYTES, PAIRS = 2 << 20, 1_000_000
 ALIGNED = "struct<n_a:bigint,n_b:bigint,n_groups:bigint,n_links:bigint,groups:string,pairs:array<bigint>,times:array<bigint>>"
 
 
@@ -115,7 +119,7 @@ class Aligner:
             by_id[i] = token
         self.a, self.b = Tokens(by_id), Tokens(piece_bytes(self.b_model))
         self.a_lengths, self.b_lengths = self.a.lengths.tolist(), self.b.lengths.tolist()
-        self.windows: dict[bytes, tuple[str, int, list[int]]] = {}
+        self.windows = self.aligned([])
         self.ready = True
 
     def encode_a(self, text: str) -> np.ndarray:
@@ -155,13 +159,13 @@ class Aligner:
         edges = np.append(0, 4 * (cut_a + cut_b + np.arange(1, len(cut_a) + 1)))
         found = pa.Array.from_buffers(pa.large_binary(), len(cut_a), [None, pa.py_buffer(edges), pa.py_buffer(key)]).dictionary_encode()
         window = found.indices
-        known = [self.window(k) for k in found.dictionary.to_pylist()]
+        known = self.known(found.dictionary)
 
         offsets = np.append(0, ends)
-        letters, edges = bytes_of(pa.array([w[0] for w in known], pa.large_string()).take(window))
+        letters, edges = bytes_of(known["text"].take(window))
         joined = [letters[start : end - 1].tobytes() for start, end in pairwise(edges[offsets].tolist())]
-        n_groups = np.append(0, np.cumsum(np.array([w[1] for w in known], np.int64)[window.to_numpy()]))
-        lists = pa.array([w[2] for w in known], pa.large_list(pa.int64())).take(window)
+        n_groups = np.append(0, np.cumsum(known["n_groups"].to_numpy()[window.to_numpy()]))
+        lists = known["pairs"].take(window)
         links = np.append(0, np.cumsum(lists.value_lengths().to_numpy()))[offsets]
         pairs = lists.flatten().dictionary_encode()
         text = np.repeat(np.arange(len(good)), np.diff(links))
@@ -188,16 +192,26 @@ class Aligner:
         }
         return pa.StructArray.from_arrays(list(columns.values()), list(columns))
 
-    def window(self, key: bytes) -> tuple[str, int, list[int]]:
-        known = self.windows.get(key)
-        if known is None:
+    def aligned(self, keys: list[bytes]) -> pa.RecordBatch:
+        """Windows with their groups as text, their number, and their pairs."""
+        rows = []
+        for key in keys:
             ids = array("i", key).tolist()
             middle = ids.index(-1)
-            known = groups_of(ids[:middle], ids[middle + 1 :], self.a_lengths, self.b_lengths)
-            if len(self.windows) >= REMEMBERED:
-                self.windows.clear()
-            self.windows[key] = known
-        return known
+            rows.append(groups_of(ids[:middle], ids[middle + 1 :], self.a_lengths, self.b_lengths))
+        columns = [[r[i] for r in rows] for i in range(3)]
+        return pa.record_batch([pa.array(c, t.type) for c, t in zip([keys, *columns], WINDOWS, strict=True)], WINDOWS)
+
+    def known(self, keys: pa.Array) -> pa.RecordBatch:
+        """The alignments of distinct windows; those not seen before are worked out and remembered."""
+        at = pc.index_in(keys, self.windows["key"])
+        if at.null_count:
+            if len(self.windows) > REMEMBERED:
+                self.windows, at = self.aligned([]), pa.nulls(len(keys), pa.int32())
+            fresh = self.aligned(keys.filter(at.is_null()).to_pylist())
+            self.windows = pa.concat_batches([self.windows, fresh])
+            at = pc.index_in(keys, self.windows["key"])
+        return self.windows.take(at)
 
 
 def align_tokens(docs: DataFrame, byte_level: str, pieces: str, text: str = "text", keep: tuple[str, ...] = ("doc_id",), digest: bool = False) -> DataFrame:
@@ -222,26 +236,30 @@ def align_tokens(docs: DataFrame, byte_level: str, pieces: str, text: str = "tex
     @F.arrow_udf(ALIGNED)
     def aligned(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            yield pa.concat_arrays([shared.value.align(part, digest) for part in chunks(batch)] or [shared.value.align(pa.array([], pa.large_string()), digest)])
+            yield pa.concat_arrays([shared.value.align(part, digest) for part in chunks(batch, TEXT_BYTES)] or [shared.value.align(pa.array([], pa.large_string()), digest)])
 
     results = ["n_a", "n_b", "n_groups", "n_links", "groups"]
-    folder, counted = new_folder(spark), new_folder(spark)
+    folder, counted, summed = new_folder(spark), new_folder(spark), new_folder(spark)
     own = [F.col(c).alias(f"_{i}") for i, c in enumerate(keep)]
     found = docs.select(F.monotonically_increasing_id().alias("row"), *own, aligned(F.col(text)).alias("found"))
     found.select("row", *[f"_{i}" for i in range(len(keep))], "found.*").write.parquet(folder)
     found = spark.read.parquet(folder)
 
-    # Spark sends the pairs to all executors if their stored size allows it; else it shuffles the links.
-    pairs = found.select(F.explode(F.arrays_zip("pairs", "times")).alias("link")).groupBy("link.pairs").agg(F.sum("link.times").alias("n"))
-    most = F.max("n").over(Window.partitionBy(F.col("pairs").bitwiseAND((1 << 32) - 1)))
-    pairs.select(F.col("pairs").alias("pair"), "n", (F.col("n") == most).alias("best")).write.parquet(counted)
-    links = found.select("row", *[f"_{i}" for i in range(len(keep))], *results, F.explode_outer(F.arrays_zip("pairs", "times")).alias("link"))
-    links = links.join(spark.read.parquet(counted), F.col("link.pairs") == F.col("pair"), "left")
-    sums = links.groupBy("row", *[f"_{i}" for i in range(len(keep))], *results).agg(
-        F.coalesce(F.sum(F.when(F.col("best"), F.col("link.times"))), F.lit(0)).alias("n_best"),
-        F.coalesce(F.sum(F.col("link.times") * F.col("n")), F.lit(0)).alias("count_sum"),
-    )
-    return sums.select(*[F.col(f"_{i}").alias(c) for i, c in enumerate(keep)], *results, "n_best", "count_sum")
+    links = found.select("row", F.explode(F.arrays_zip("pairs", "times")).alias("link")).select("row", F.col("link.pairs").alias("pair"), "link.times")
+    counts = links.groupBy("pair").agg(F.sum("times").alias("n"))
+    most = F.max("n").over(Window.partitionBy(F.col("pair").bitwiseAND((1 << 32) - 1)))
+    counts.select("pair", "n", (F.col("n") == most).alias("best")).write.parquet(counted)
+    counts = spark.read.parquet(counted)
+
+    # The texts' links stay where they are: at most about PAIRS counts at a time are sent to them.
+    parts = -(-counts.count() // PAIRS)
+    for part in range(max(parts, 1)):
+        some = links.join(F.broadcast(counts.where(F.pmod(F.xxhash64("pair"), F.lit(max(parts, 1))) == part)), "pair")
+        sums = some.groupBy("row").agg(F.sum(F.when(F.col("best"), F.col("times"))).alias("n_best"), F.sum(F.col("times") * F.col("n")).alias("count_sum"))
+        sums.write.parquet(f"{summed}/part={part}")
+    sums = spark.read.parquet(summed).groupBy("row").agg(*[F.sum(c).alias(c) for c in ("n_best", "count_sum")])
+    found = found.join(sums, "row", "left")
+    return found.select(*[F.col(f"_{i}").alias(c) for i, c in enumerate(keep)], *results, *[F.coalesce(c, F.lit(0)).alias(c) for c in ("n_best", "count_sum")])
 
 
 def document_alignment(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:

@@ -55,7 +55,9 @@ def by_hand(texts, tokenisers):
     return [(*doc, sum(count[link] == best[link[1]] for link in links), sum(count[link] for link in links)) for *doc, links in docs]
 
 
-def test_alignment_matches_all_byte_ranges(spark, documents, tokenisers):
+@pytest.mark.parametrize("pairs", [1_000_000, 40])
+def test_alignment_matches_all_byte_ranges(documents, tokenisers, monkeypatch, pairs):
+    monkeypatch.setattr(token_alignment, "PAIRS", pairs)
     draw = random.Random(9)
     parts = ["The ", "unbelievable", " 2024", "  ", "\n\n", "don't", " naïve", "日本語", "\U0001f600", " \t", "x" * 9, ".", "…", " <|endoftext|>", "<s>", "▁", "ﬁ", "\0", " preprocessing"]
     texts = ["".join(draw.choices(parts, k=draw.randint(1, 25))) for _ in range(60)]
