@@ -4,16 +4,21 @@ import os
 
 import pytest
 
-from emberlens.plans import fire_patterns, forecast, frequency, models, operations, station_planning, temporal, upkeep
+from emberlens.plans import fire_patterns, fire_regions, fire_scan, forecast, frequency, models, operations, response, station_planning, temporal, upkeep
 
 JOBS = [
     fire_patterns.fire_hotspot_significance,
     fire_patterns.near_repeat_fires,
+    fire_regions.fire_place_clusters,
+    fire_scan.fire_space_time_scan,
     forecast.call_volume_decomposition,
     frequency.area_hour_matrix,
     frequency.area_type_matrix,
     models.call_group_model_tuning,
     operations.unit_hour_utilisation,
+    response.arrival_wait_curve,
+    response.peak_units_en_route,
+    station_planning.new_station_plan,
     station_planning.response_time_by_station_distance,
     temporal.share_trend_by_rank,
     upkeep.call_location_repair,

@@ -11,6 +11,7 @@ from emberlens.plans import (
     ingest,
     models,
     operations,
+    response,
     spatial,
     station_planning,
     temporal,
@@ -91,6 +92,8 @@ CASES = {
     "new_station_benefit": (station_planning.new_station_benefit, station_planning.NEW_STATION_BENEFIT_SQL),
     "response_time_by_station_distance": (station_planning.response_time_by_station_distance, station_planning.RESPONSE_TIME_BY_STATION_DISTANCE_SQL),
     "call_table_refresh": (upkeep.call_table_refresh, upkeep.CALL_TABLE_REFRESH_SQL),
+    "new_station_plan": (station_planning.new_station_plan, station_planning.NEW_STATION_PLAN_SQL),
+    "peak_units_en_route": (response.peak_units_en_route, response.PEAK_UNITS_EN_ROUTE_SQL),
 }
 
 
