@@ -9,6 +9,8 @@ therefore comes first.
 from __future__ import annotations
 
 import json
+import re
+from decimal import Decimal
 from graphlib import CycleError, TopologicalSorter
 from typing import Any
 
@@ -19,6 +21,12 @@ from pyspark.sql import functions as F
 CALLS = "array<struct<id:string,name:string,arguments:string,needs:array<string>,problems:array<string>>>"
 CALLS_ARROW = pa.list_(pa.struct([("id", pa.string()), ("name", pa.string()), ("arguments", pa.string()), ("needs", pa.list_(pa.string())), ("problems", pa.list_(pa.string()))]))
 TYPES = {"object": dict, "array": list, "string": str, "boolean": bool, "null": type(None), "integer": int, "number": (int, float)}
+#: Keywords of JSON schemas that arguments are checked for, and those that only describe.
+CHECKED = frozenset(
+    """type enum const minimum maximum exclusiveMinimum exclusiveMaximum multipleOf minLength maxLength pattern minItems maxItems uniqueItems
+    minProperties maxProperties properties required additionalProperties items allOf anyOf oneOf not""".split()
+)
+DESCRIBING = frozenset("$schema $id $comment title description default examples format deprecated readOnly writeOnly".split())
 
 
 def canonical(value: Any) -> str:
@@ -33,27 +41,68 @@ def needed(value: Any) -> set[str]:
     return set().union(*map(needed, value)) if isinstance(value, list) else set()
 
 
-def violations(value: Any, schema: dict, where: str = "arguments") -> list[str]:
-    """Where a value breaks a JSON schema of types, enums, items, properties and required ones.
+def fits(value: Any, kind: str) -> bool:
+    """Whether a value is of a JSON type; a whole number may be written with a point."""
+    if isinstance(value, bool):
+        return kind == "boolean"
+    return isinstance(value, TYPES.get(kind, ())) or kind == "integer" and isinstance(value, float) and value.is_integer()
+
+
+def limits(value: Any, schema: dict) -> list[str]:
+    """What is wrong with a value by itself, apart from its type and its parts."""
+    found = []
+    if "enum" in schema and canonical(value) not in map(canonical, schema["enum"]) or "const" in schema and canonical(value) != canonical(schema["const"]):
+        found.append("has another value")
+    if fits(value, "number"):
+        low, high, above, below, step = (schema.get(k) for k in ("minimum", "maximum", "exclusiveMinimum", "exclusiveMaximum", "multipleOf"))
+        if low is not None and value < low or above is not None and value <= above:
+            found.append("is too small")
+        if high is not None and value > high or below is not None and value >= below:
+            found.append("is too large")
+        if step and Decimal(str(value)) % Decimal(str(step)):
+            found.append(f"is no multiple of {step}")
+    for kind, least, most in ((str, "minLength", "maxLength"), (list, "minItems", "maxItems"), (dict, "minProperties", "maxProperties")):
+        if isinstance(value, kind):
+            found += ["is too short"] * (len(value) < schema.get(least, 0)) + ["is too long"] * (len(value) > schema.get(most, len(value)))
+    if isinstance(value, str) and "pattern" in schema and not re.search(schema["pattern"], value):
+        found.append("doesn't match the pattern")
+    if isinstance(value, list) and schema.get("uniqueItems") and len(set(map(canonical, value))) < len(value):
+        found.append("repeats an item")
+    return found
+
+
+def violations(value: Any, schema: dict | bool, where: str = "arguments") -> list[str]:
+    """Where a value breaks a JSON schema.
 
-    A reference to a result fits any schema, as its value isn't known yet.
+    A reference to a result fits any schema, as its value isn't known yet. A
+    keyword that isn't checked here is reported, unless it only describes.
     """
-    if isinstance(value, dict) and set(value) == {"$result"}:
+    if schema is True or isinstance(value, dict) and set(value) == {"$result"}:
         return []
-    kind = schema.get("type")
-    if kind and (not isinstance(value, TYPES[kind]) or isinstance(value, bool) and kind in ("integer", "number")):
-        return [f"{where} is no {kind}"]
-    found = [f"{where} has another value"] if "enum" in schema and value not in schema["enum"] else []
+    if schema is False:
+        return [f"{where} is unknown"]
+    found = [f"{where} has the unsupported keyword {k}" for k in sorted(set(schema) - CHECKED - DESCRIBING)]
+    kinds = schema.get("type", [])
+    kinds = [kinds] if isinstance(kinds, str) else kinds
+    if kinds and not any(fits(value, kind) for kind in kinds):
+        return [*found, f"{where} is no {' or '.join(kinds)}"]
+    found += [f"{where} {problem}" for problem in limits(value, schema)]
+    for part in schema.get("allOf", []):
+        found += violations(value, part, where)
+    for keyword, most in (("anyOf", None), ("oneOf", 1)):
+        fitting = sum(not violations(value, part, where) for part in schema.get(keyword, []))
+        if keyword in schema and (not fitting or most and fitting > most):
+            found.append(f"{where} fits {'none' if not fitting else 'several'} of the choices")
+    if "not" in schema and not violations(value, schema["not"], where):
+        found.append(f"{where} has another value")
     if isinstance(value, dict):
-        own = schema.get("properties", {})
+        own, others = schema.get("properties", {}), schema.get("additionalProperties", True)
         found += [f"{where}.{name} is missing" for name in schema.get("required", []) if name not in value]
-        if schema.get("additionalProperties") is False:
-            found += [f"{where}.{name} is unknown" for name in sorted(set(value) - set(own))]
-        for name in sorted(set(value) & set(own)):
-            found += violations(value[name], own[name], f"{where}.{name}")
-    if isinstance(value, list) and "items" in schema:
+        for name in sorted(value, key=lambda name: (name in own, name)):
+            found += violations(value[name], own.get(name, others), f"{where}.{name}")
+    if isinstance(value, list):
         for i, item in enumerate(value):
-            found += violations(item, schema["items"], f"{where}[{i}]")
+            found += violations(item, schema.get("items", True), f"{where}[{i}]")
     return found
 
 
@@ -83,6 +132,8 @@ def ordered_calls(text: str | None, schemas: dict[str, dict]) -> list[dict]:
 def format_conversations(messages: DataFrame, schemas: dict[str, dict]) -> DataFrame:
     """One row for each message, call and result, in the order in which a model should read them.
 
+    ``schemas`` has the JSON schema of each tool's arguments. What it can't
+    check is a problem of the call, and so is every argument that breaks it.
     ``messages`` has ``conv_id``, ``turn``, ``role``, ``text``, ``tool_calls``
     (JSON or null) and ``tool_call_id`` (of messages of role ``tool``); other
     columns are ignored. The result has ``conv_id``, ``turn``, ``step`` (rows of

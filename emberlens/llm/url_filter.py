@@ -34,6 +34,9 @@ sex-cams live-sex sexy-girls hot-girls nude-cams webcam-girls xxx-movies escort-
 ads-network pop-ads banner-ads click-ads tracking-pixel link-farm free-spam spam-links spam-mail seo-spam backlink-farm cheap-loans
 payday-loans quick-loans fast-cash easy-money free-money get-rich replica-watches cheap-replica viagra-shop viagra-sale generic-viagra
 viagra-pills viagra-pharmacy pill-store xxx-store slots-casino slots-palace slots-bonus royal-slots mega-slots slots-club
+pokerstars pokergames betway betfair sportsbet betonline netbet mybets casino888 casinoroom jackpotcity youporn pornzone pornsite
+hdporn porntube xporn sexvideos sexchat freesex sextube xxxvideos camgirls onlinepharmacy pharmarx cheapmeds cashloans loanshark
+roulette-table roulette-online live-roulette cialis-pharmacy generic-cialis order-cialis xxx-tube hot-xxx xxx-girls
 """.split()
 WANTED = """
 library university museum weather news blog docs forum recipes gardening history science theatre cycling music travel health archive
@@ -42,6 +45,12 @@ thinking reading northern weekend shoreline another mother instant book-store mu
 kings-college free-library best-practice online-courses video-archive window-cleaning winter-sports sports-club adult-education
 cheap-flights chat-history hotel-rooms link-list tradition father brother nothing other-things thirteen leather lighthouse station
 hospital football-club art-gallery software mathematics kitchen furniture bakery-shop post-office local-history bicycle-repair
+wikipedia github mozilla apache python debian kernel nature sciencemag reuters guardian nytimes lemonde spiegel elpais bbc cnn npr
+amazon ebay google microsoft apple youtube reddit medium wordpress blogspot tumblr flickr imdb goodreads tripadvisor booking airbnb
+harvard stanford oxford cambridge berkeley sorbonne nasa noaa who unesco europa parliament ministry census treasury service
+linkedin twitter instagram pinterest dropbox slideshare researchgate springer elsevier jstor britannica merriam dictionary translate
+betterhomes alphabet diabetes tibet cassini casserole essex sussex middlesex sextant analysis analog canals pillow pillars caterpillar
+adsorption loads roads threads downloads heads slotted specialist socialism winter windows twin spammer-report
 """.split()
 #: Paths to learn from; an unwanted one makes a URL unwanted on any host.
 UNWANTED_PATHS = """
@@ -54,6 +63,8 @@ WANTED_PATHS = """
 / /en/12.html /de/345/ /fr/67 /es/8901 /en/2345 /de/678.html /fr/9012/ /es/34.html /about /contact.html /news/2021/05/ /wiki/history
 /products/garden-tools /images/logo.png /blog/first-steps /sports/results /books/online /docs/install/linux /recipes/soup.html
 /events/summer-fair /shop/books /video/lecture-3 /play/hamlet /links.html /downloads/free-fonts /live/weather /order/status
+/2020/report.pdf /questions/11227809/why-is-it-slow /abs/1706.03762 /user/repo/issues/12 /government/publications /index.php /search
+/article/how-to-bake-bread /pub/archive/2019/12/ /static/css/main.css /profile/jane-smith /press-release/annual-results /p/5f3a9c
 """.split()
 
 
@@ -80,15 +91,27 @@ def character_grams(host: Column, path: Column) -> Column:
     return F.concat(grams("host ", host), grams("path ", path))
 
 
+def unknown_hosts() -> list[str]:
+    """Names that say nothing, made of syllables: most hosts are like this, and ordinary."""
+    syllables = [a + b for a in "bdfgklmnprstvz" for b in ("a", "e", "i", "o", "u", "an", "er", "il", "or", "us")]
+    return ["".join(syllables[(7 * i + 31 * j * j + i * j) % len(syllables)] for j in range(2 + i % 3)) for i in range(400)]
+
+
 def labelled_urls(spark: SparkSession) -> DataFrame:
     """The table to learn from: ``url`` and ``unwanted`` (1 or 0).
 
-    Most of it is ordinary, as most URLs are, so that unknown hosts are allowed.
+    Both kinds have the same subdomains and endings, so that these tell
+    nothing. Most of the table is ordinary, as most URLs are: only what is
+    known from unwanted URLs raises a score.
     """
-    subs = ("", "www.", "m.", "blog.")
+    subs, ends = ("", "www.", "m.", "blog.", "www."), ("com", "example", "org", "net", "com", "co.uk", "io", "de", "gov", "fr", "edu", "es", "info")
     some = lambda paths, at, n: [paths[(n * at + k) % len(paths)] for k in range(n)]
-    groups = ((1.0, UNWANTED, WANTED_PATHS, 7), (0.0, WANTED, WANTED_PATHS, len(WANTED_PATHS)), (1.0, WANTED, UNWANTED_PATHS, 4))
-    rows = [(f"http://{subs[k % 4]}{name}.example{path}", label) for label, names, paths, n in groups for at, name in enumerate(names) for k, path in enumerate(some(paths, at, n))]
+    groups = ((1.0, UNWANTED, WANTED_PATHS, 7), (0.0, WANTED, WANTED_PATHS, 12), (0.0, unknown_hosts(), WANTED_PATHS, 5), (1.0, WANTED, UNWANTED_PATHS, 2))
+    rows = []
+    for label, names, paths, n in groups:
+        for at, name in enumerate(names):
+            for k, path in enumerate(some(paths, at, n)):
+                rows.append((f"http://{subs[k % len(subs)]}{name}.{ends[(at + k) % len(ends)]}{path}", label))
     return spark.createDataFrame(rows, "url string, unwanted double")
 
 
@@ -96,7 +119,7 @@ def fit_url_model(labelled: DataFrame) -> PipelineModel:
     """Hashing of n-grams and a logistic regression on them, fitted on a small table with ``url`` and ``unwanted``."""
     rows = labelled.select("unwanted", character_grams(*url_parts(F.col("url"))).alias("_grams"))
     hashing = HashingTF(inputCol="_grams", outputCol="_hashed", numFeatures=BUCKETS, binary=True)
-    regression = LogisticRegression(featuresCol="_hashed", labelCol="unwanted", probabilityCol="_chance", rawPredictionCol="_raw", predictionCol="_predicted", regParam=0.01, standardization=False, maxIter=50)
+    regression = LogisticRegression(featuresCol="_hashed", labelCol="unwanted", probabilityCol="_chance", rawPredictionCol="_raw", predictionCol="_predicted", regParam=0.003, standardization=False, maxIter=50)
     return Pipeline(stages=[hashing, regression]).fit(rows)
 
 
@@ -104,14 +127,14 @@ def judge_urls(pages: DataFrame, model: PipelineModel, url: str = "url", rules:
     """Add ``host``, ``path``, ``rule``, ``score`` (of being unwanted, 0 to 1) and ``verdict`` to each page.
 
     The longest rule that fits decides; ``rule`` is null where none does, and a
-    score over one half then blocks. A null URL has an empty host and path and
-    is judged like any other. Columns of these names are replaced.
+    score over one half then blocks. A URL without a host, such as null, has an
+    empty path too and is allowed. Columns of these names are replaced.
     """
     host, path = url_parts(F.col(url))
     df = pages.withColumns({"_host": host, "_path": path})
     df = df.withColumns({"_rule": longest_rule(F.col("_host"), F.col("_path"), rules), "_grams": character_grams(F.col("_host"), F.col("_path"))})
     df = model.transform(df).withColumn("_score", F.get(vector_to_array("_chance"), 1))
-    verdict = F.coalesce(F.col("_rule.verdict"), F.when(F.col("_score") > 0.5, "block").otherwise("allow"))
+    verdict = F.coalesce(F.col("_rule.verdict"), F.when((F.col("_score") > 0.5) & (F.col("_host") != ""), "block").otherwise("allow"))
     cols = {"host": F.col("_host"), "path": F.col("_path"), "rule": F.col("_rule.rule"), "score": F.col("_score"), "verdict": verdict}
     return put(df, cols).drop("_host", "_path", "_rule", "_grams", "_hashed", "_raw", "_chance", "_predicted", "_score")
 
