@@ -16,6 +16,7 @@ only counted in vain. A last scan counts the phrases that passed by their text.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -52,6 +53,13 @@ class Frequent:
     def __init__(self, bits: np.ndarray):
         self.bits = bits
 
+    def __reduce__(self) -> tuple:
+        return Frequent.unpacked, (zlib.compress(self.bits.tobytes(), 1),)
+
+    @staticmethod
+    def unpacked(data: bytes) -> Frequent:
+        return Frequent(np.frombuffer(zlib.decompress(data), np.uint64))
+
     def has(self, keys: np.ndarray) -> np.ndarray:
         mask = np.zeros(len(keys), np.uint64)
         for shift in (40, 46, 52):
@@ -178,6 +186,8 @@ def phrase_counts(docs: DataFrame, text: str = "text", lang: str = "lang", least
         for bits, wanted in ((shorter, False), (whole, True)):
             new = found.filter(pc.equal(found["longest"], wanted))
             bits[new["number"].to_numpy()] |= new["mask"].to_numpy().view(np.uint64)
+        if step >= shards:
+            filters[step - shards].box.destroy()  # its last scan has ended
     counts = scan(corpus, COUNTS, passed_counts, *[Shared(spark, Frequent(bits)) for bits in (shorter, whole)])
     return counts.groupBy("lang", "words", "phrase").agg(F.sum("n").alias("a")).where((F.col("a") >= least) | (F.col("words") == 0))
 
