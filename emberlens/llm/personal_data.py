@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberlens.llm.texts import Shared, chunks, put, read, row_key
+from emberlens.llm.texts import Shared, chunks, put, read
 
 #: Labels of tokens; the first is no personal data.
 KINDS = ("email", "ip", "card", "phone")
@@ -32,10 +32,12 @@ PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 LOCAL_PART = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 #: Tokens, without signs at their ends; those without a digit or ``@`` are certainly no personal data.
 TOKEN = re.compile(r"[^\s,;:()\[\]<>\"']+")
-#: About so many documents are used to fit the field.
-SAMPLE = 20_000
+#: Weight of a token that no pattern covers, when the field learns. It may be personal data in another form.
+UNSURE = 0.1
+#: Most characters between neighbours.
+GAP = 3
 #: Fewest digits at the end in which similar tokens agree, rounds of message passing, and the least probability of a new span.
-TAIL, ROUNDS, SURE = 7, 8, 0.9
+TAIL, ROUNDS, SURE = 7, 8, 0.6
 FOUND = "struct<base:array<struct<kind:string,start:int,stop:int>>,spans:array<struct<kind:string,start:int,stop:int>>>"
 SPANS_ARROW = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("stop", pa.int32())]))
 FOUND_ARROW = pa.struct([("base", SPANS_ARROW), ("spans", SPANS_ARROW)])
@@ -76,14 +78,15 @@ def pattern_spans(text: str) -> list[Span]:
 
 
 def shape(token: str) -> int:
-    """What a token looks like, as bits: signs that it has, its letters and how many digits."""
-    digits = sum(c.isdigit() for c in token)
+    """What a token looks like, as bits: signs that it has, its letters, how many digits, and their check digit."""
+    own = re.sub("[^0-9]", "", token)
+    digits = len(own)
     signs = ("@" in token, token[0] == "+", token.count(".") >= 3, "-" in token, "=" in token, any(c.isalpha() for c in token))
     sizes = (digits == 0, digits <= 3, digits <= 6, digits <= 9, digits <= 13, digits <= 19)
-    return sum(1 << i for i, on in enumerate((*signs, *sizes)) if on)
+    return sum(1 << i for i, on in enumerate((*signs, *sizes, 14 <= digits <= 19 and luhn(own))) if on)
 
 
-BITS = 12
+BITS = 13
 
 
 def graph_of(text: str, base: list[Span]) -> tuple[list[re.Match], list[int], list[int], list[tuple[int, int, int]]]:
@@ -94,7 +97,7 @@ def graph_of(text: str, base: list[Span]) -> tuple[list[re.Match], list[int], li
         while at < len(base) and base[at][2] <= m.start():
             at += 1
         labels.append(LABELS.index(base[at][0]) if at < len(base) and base[at][1] < m.end() else 0)
-        if i and m.start() - tokens[i - 1].end() <= 3:
+        if i and m.start() - tokens[i - 1].end() <= GAP:
             links.append((0, i - 1, i))
         digits = re.sub("[^0-9]", "", m[0])
         keys = {m[0].lower(), digits[-TAIL:]} if len(digits) >= TAIL and "@" not in m[0] else {m[0].lower()}
@@ -117,10 +120,12 @@ class Field:
         label = np.array([s[0] for s in keys])
         shapes = (np.array([s[1] for s in keys])[:, None] >> np.arange(BITS)) & 1
         near = np.array([s[2] for s in keys], float).reshape(len(keys), 2, k)
-        n = np.array([situations[s] for s in keys], float)
+        n = np.array([situations[s] * (1 if s[0] else UNSURE) for s in keys], float)
         self.shapes, self.links = np.zeros((BITS + 1, k)), np.zeros((2, k, k))
         x = np.hstack([shapes, np.ones((len(keys), 1))])
-        rate = np.sqrt(n) / np.sqrt(n).sum()  # common situations count more, but don't drown the others
+        kind = np.bincount(label, n, k)
+        rate = n / np.sqrt(kind[label] * kind.sum())  # common kinds count more, but don't drown the others
+        rate /= rate.sum()
         for _ in range(600):
             logits = x @ self.shapes + np.einsum("nek,ekl->nl", near, self.links)
             p = np.exp(logits - logits.max(axis=1, keepdims=True))
@@ -153,23 +158,27 @@ class Field:
 def find_spans(text: str, field: Field | None) -> tuple[list[Span], list[Span]]:
     """Spans of the patterns, and these together with those that the field adds."""
     base = pattern_spans(text)
-    if field is None or not base:
-        return base, base  # without a token to agree with, no label spreads
     tokens, shapes, known, links = graph_of(text, base)
+    if field is None or not tokens:
+        return base, base
     p = field.labels(np.array(shapes), np.array(known), np.array(links, np.int64).reshape(-1, 3))
-    linked = {i for kind, *ends in links if kind for i in ends}
-    more = [(LABELS[p[i].argmax()], m.start(), m.end()) for i, m in enumerate(tokens) if not known[i] and i in linked and p[i, 1:].max() >= SURE]
+    more: list[Span] = []
+    last = -1
+    for i in np.flatnonzero((np.array(known) == 0) & (p[:, 1:].max(axis=1) >= SURE)).tolist():
+        kind, start, stop = LABELS[p[i].argmax()], tokens[i].start(), tokens[i].end()
+        if last == i - 1 and more and more[-1][0] == kind and start - more[-1][2] <= GAP:
+            start = more.pop()[1]  # parts of one number
+        more.append((kind, start, stop))
+        last = i
     return base, sorted(base + more, key=lambda s: (s[1], KINDS.index(s[0])))
 
 
-def fit_field(docs: DataFrame, text: str = "text", sample: int = SAMPLE) -> Field | None:
-    """Fit the field on about ``sample`` documents, with the patterns' spans as labels; None if they hold no token.
+def fit_field(docs: DataFrame, text: str = "text") -> Field | None:
+    """Fit the field on all documents, with the patterns' spans as labels; None if they hold no token.
 
     Only counts of distinct situations reach the driver; shapes and neighbours bound their number.
     """
-    some = docs.select(F.col(text).alias("text")).where(F.col(text).isNotNull())
-    share = min(1.0, sample / max(some.count(), 1))
-    some = some.where(F.pmod(row_key("text"), F.lit(1_000_000)) < int(share * 1_000_000))
+    some = docs.select(F.col(text).alias("text")).where(F.col(text).rlike("[0-9@]"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: Counter = Counter()

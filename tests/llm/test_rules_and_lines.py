@@ -116,15 +116,33 @@ def test_the_field_finds_repeated_numbers_in_other_forms(spark, documents, odd_d
     rows += [(500 + i, f"call +1-{(n := number())} today. Or the same line: +1-{n} again") for i in range(100)]
     docs = documents(rows)
     field = personal_data.fit_field(docs)
-    text = "call +1-212-555-0187 now, later 212-555-0187 will do; not 313-444-0999"
+    text = "call +1-212-555-0187 now, later 212-555-0187 will do, or 313-444-0999"
     row = personal_data.find_personal_data(documents([(1, text)]), field).first()
     assert [(s.kind, text[s.start : s.stop]) for s in row.base] == [("phone", "+1-212-555-0187")]
-    assert [(s.kind, text[s.start : s.stop]) for s in row.spans] == [("phone", "+1-212-555-0187"), ("phone", "212-555-0187")]
+    assert [(s.kind, text[s.start : s.stop]) for s in row.spans] == [("phone", "+1-212-555-0187"), ("phone", "212-555-0187"), ("phone", "313-444-0999")]
     assert personal_data.find_personal_data(odd_documents, field).count() == odd_documents.count()
     assert personal_data.fit_field(documents([(1, "no digits")])) is None
     assert personal_data.find_personal_data(docs, None).count() == len(rows)
 
 
+def test_the_field_finds_numbers_that_run_into_others(documents):
+    """The pattern takes a number and an address after it for one that is too long. All are made up for this test."""
+    draw = random.Random(8)
+    rows, hidden = [], {}
+    for i in range(600):
+        number = f"+1 ({draw.randrange(200, 999)}) {draw.randrange(200, 999)}-{draw.randrange(1000, 9999)}"
+        if i % 10 == 0:
+            hidden[i] = number
+        rows.append((i, f"In {draw.randrange(1950, 2030)} order {draw.randrange(10**6)} came, see page {i}. Phone {number} {'192.168.101.117' if i in hidden else 'or'} room {draw.randrange(400)}"))
+    docs = documents(rows)
+    found = {r.doc_id: r for r in personal_data.find_personal_data(docs, personal_data.fit_field(docs)).collect()}
+    text = lambda i, kind: [rows[i][1][s.start : s.stop] for s in found[i].spans if s.kind == kind]
+    assert not any(s.kind == "phone" for i in hidden for s in found[i].base)
+    caught = sum(text(i, "phone") == [number] for i, number in hidden.items())
+    wrong = sum(len(found[i].spans) > len(found[i].base) for i in found if i not in hidden)
+    assert caught >= 0.9 * len(hidden) and wrong == 0, (caught, wrong)
+
+
 def test_urls(spark):
     urls = ["http://Ads.Casino-Win.example/x?y#z", "https://a.Example.net/en/1", "http://net/a", "http://a.net?x", "x.example.com/de/", None, "http://b://c.example.com/de/", "http://my.museum.example/en/5"]
     pages = spark.createDataFrame([(i, u, "own") for i, u in enumerate(urls)], "page_id int, url string, Host string")
