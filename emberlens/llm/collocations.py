@@ -30,7 +30,7 @@ from emberlens.llm.texts import FACTOR, Shared, bytes_of, chunks, mixed, new_fol
 #: Words of the longest phrases, and how often a phrase must occur.
 LONGEST, LEAST = 4, 30
 #: Parts of the corpus that are scanned in turn.
-SHARDS = 3
+SHARDS = 2
 #: 64-bit words of the filter; it tells about a tenth as many phrases apart as it has bits.
 FILTER_WORDS = 1 << 20
 #: Bytes of text that are counted at a time.
@@ -160,7 +160,7 @@ def phrase_counts(docs: DataFrame, text: str = "text", lang: str = "lang", least
     folder, schema = new_folder(spark), "lang string, text string, shard int"
     shard = (F.monotonically_increasing_id() % shards).cast("int").alias("shard")
     rows = docs.select(F.coalesce(F.col(lang).cast("string"), F.lit(UNKNOWN)).alias("lang"), F.col(text).alias("text")).where("text <> ''")
-    rows.select("*", shard).write.partitionBy("shard").parquet(folder)
+    rows.select("*", shard).write.partitionBy("shard").option("compression", "zstd").parquet(folder)
     corpus = spark.read.schema(schema).parquet(folder)
 
     def scan(part: DataFrame, returns: str, count, *filters: Shared | None) -> DataFrame:
