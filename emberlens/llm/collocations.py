@@ -33,6 +33,10 @@ LONGEST, LEAST = 4, 30
 SHARDS = 2
 #: 64-bit words of the filter; it tells about a tenth as many phrases apart as it has bits.
 FILTER_WORDS = 1 << 20
+#: The lowest 22 bits of a phrase's key pick the filter's word; six bits from each of these on pick a bit in it.
+SHIFTS = (22, 28, 34)
+#: The filter looks at no more than these bits, so the rest of a key needn't be shuffled.
+KEY_BITS = (1 << 40) - 1
 #: Bytes of text that are counted at a time.
 SCAN_BYTES = 4 << 20
 #: Share of a phrase's occurrences, in percent, from which a longer phrase that contains it replaces it.
@@ -62,14 +66,14 @@ class Frequent:
 
     def has(self, keys: np.ndarray) -> np.ndarray:
         mask = np.zeros(len(keys), np.uint64)
-        for shift in (40, 46, 52):
+        for shift in SHIFTS:
             mask |= np.uint64(1) << (keys >> np.uint64(shift) & np.uint64(63))
         return self.bits[keys & np.uint64(len(self.bits) - 1)] & mask == mask
 
     @staticmethod
     def columns(key: Column, size: int) -> tuple[Column, Column]:
         """The same for a column of keys: the number of the filter's word, and the bits in it."""
-        bits = [F.call_function("shiftleft", F.lit(1).cast("bigint"), F.shiftrightunsigned(key, shift).bitwiseAND(63).cast("int")) for shift in (40, 46, 52)]
+        bits = [F.call_function("shiftleft", F.lit(1).cast("bigint"), F.shiftrightunsigned(key, shift).bitwiseAND(63).cast("int")) for shift in SHIFTS]
         return key.bitwiseAND(size - 1), bits[0].bitwiseOR(bits[1]).bitwiseOR(bits[2])
 
 
@@ -127,7 +131,7 @@ def new_counts(phrases: Phrases, now: Frequent, before: Frequent | None, longest
     while True:
         if fresh.any():
             n = int(fresh.sum())
-            yield pa.record_batch([pa.array(phrases.keys[fresh].view(np.int64)), pa.array(np.full(n, phrases.size == longest)), pa.array(phrases.n[fresh])], KEYS_ARROW)
+            yield pa.record_batch([pa.array((phrases.keys[fresh] & np.uint64(KEY_BITS)).view(np.int64)), pa.array(np.full(n, phrases.size == longest)), pa.array(phrases.n[fresh])], KEYS_ARROW)
         if phrases.size == longest or not len(fresh):
             return
         earlier = before.has(phrases.keys) if before else np.zeros(len(fresh), bool)
