@@ -23,6 +23,8 @@ from emberlens.llm.texts import Shared, chunks, mixed, put, read, row_key
 ORDER = 4
 #: About so many labelled documents of each language are counted; a fifth of them calibrates instead.
 SAMPLE = 1_000
+#: Languages with fewer documents than this calibrate with none, so that all of them are counted.
+FEW = 20
 #: Share of calibration texts of the right language that may be rejected.
 REJECTED = 0.002
 UNKNOWN = "und"
@@ -172,9 +174,11 @@ class LanguageModels:
 
 
 def fit_language_models(docs: DataFrame, text: str = "text", lang: str = "lang", sample: int = SAMPLE) -> LanguageModels | None:
-    """Fit the models on about ``sample`` documents of each language, picked by a hash of their content.
+    """Fit the models on at most about ``sample`` distinct texts of each language, picked by a hash of their content.
 
-    Rows with a null text or language are left out. Without any other row there is no model.
+    Copies of a text count once, so the sample stays small however often a text
+    recurs. Rows with a null text or language are left out, and so is a language
+    without any letter in the texts counted. Without any language there is no model.
     """
     labelled = docs.select(F.col(text).alias("text"), F.col(lang).cast("string").alias("lang")).where("text is not null and lang is not null")
     sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
@@ -184,7 +188,9 @@ def fit_language_models(docs: DataFrame, text: str = "text", lang: str = "lang",
     share = F.create_map(*[F.lit(x) for name in langs for x in (name, min(1.0, sample / sizes[name]))])
     draw = F.pmod(row_key("text"), F.lit(1_000_000))
     picked = labelled.select("text", F.array_position(F.lit(langs), F.col("lang")).alias("lang"), draw.alias("draw"), share[F.col("lang")].alias("share"))
-    picked = picked.where("draw < 1000000 * share").withColumn("held", F.expr("pmod(xxhash64(draw), 5) = 0"))
+    few = [number for number, name in enumerate(langs, 1) if sizes[name] < FEW]
+    picked = picked.where("draw < 1000000 * share").dropDuplicates(["lang", "text"])
+    picked = picked.withColumn("held", F.expr("pmod(xxhash64(draw), 5) = 0") & ~F.col("lang").isin(few))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -196,14 +202,14 @@ def fit_language_models(docs: DataFrame, text: str = "text", lang: str = "lang",
     counts = picked.where("not held").select("lang", "text").mapInArrow(count, "lang bigint, gram bigint, n bigint")
     table = counts.groupBy("lang", "gram").agg(F.sum("n").alias("n")).orderBy("lang").toArrow()
     of, gram, n = (table[c].to_numpy() for c in ("lang", "gram", "n"))
-    grams, totals = [], []
-    for number in range(1, len(langs) + 1):
+    grams, totals, counted = [], [], np.unique(of)
+    if not len(counted):
+        return None
+    for number in counted:
         order = np.argsort(own := gram[of == number].view(np.uint64))
         grams.append(own[order])
         totals.append(n[of == number][order])
-    if not sum(map(len, grams)):
-        return None
-    models = LanguageModels(langs, grams, totals)
+    models = LanguageModels([langs[number - 1] for number in counted], grams, totals)
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -213,8 +219,8 @@ def fit_language_models(docs: DataFrame, text: str = "text", lang: str = "lang",
                 yield pa.record_batch({"lang": batch["lang"].slice(at, len(part)), "n": pa.array(n), "entropies": pa.array(entropies.astype(float).tolist(), pa.list_(pa.float64()))})
                 at += len(part)
 
-    held = picked.where("held").select("lang", "text").mapInArrow(measure, "lang bigint, n bigint, entropies array<double>").where("n > 0").collect()
-    models.calibrate(np.array([r["entropies"] for r in held]), np.array([r["n"] for r in held]), np.array([r["lang"] for r in held], np.int64) - 1)
+    held = picked.where("held").where(F.col("lang").isin(counted.tolist())).select("lang", "text").mapInArrow(measure, "lang bigint, n bigint, entropies array<double>").where("n > 0").collect()
+    models.calibrate(np.array([r["entropies"] for r in held]), np.array([r["n"] for r in held]), np.searchsorted(counted, np.array([r["lang"] for r in held], np.int64)))
     return models
 
 

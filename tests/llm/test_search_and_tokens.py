@@ -140,3 +140,13 @@ def test_languages_of_texts_that_were_not_learned(spark, documents, odd_document
         assert (row.lang_pred in parts) == known and 0 <= row.lang_score <= 1
     assert language_id.fit_language_models(learned.limit(0)) is None
     assert {r.lang_pred for r in language_id.identify_language(odd_documents, None).collect()} == {"und"}
+
+
+def test_rare_languages_and_repeated_texts(spark):
+    common = [(sentence(random.Random(i), 30), "en") for i in range(200)]
+    rare = [("слово и дело " * 5, "ru")] * 50 + [("mot et chose " * 5, "fr"), ("12 34", "no letters")]
+    models = language_id.fit_language_models(spark.createDataFrame(common + rare, "text string, lang string"))
+    assert "no letters" not in models.langs and {"en", "fr"} <= set(models.langs)
+    assert all(len(level.grams) for level in models.levels)
+    asked = spark.createDataFrame([("ordinary thing on thest baing",), ("mot et chose",)], "text string")
+    assert [r.lang_pred for r in language_id.identify_language(asked, models).collect()] == ["en", "fr"]
