@@ -10,11 +10,22 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from emberlens.llm import byte_bpe, decontamination, line_frequency, line_windows, simhash
 from emberlens.llm.texts import new_folder, read
 
 
+def aside(docs: DataFrame) -> DataFrame:
+    """Id and text, with all other columns in one, where an operator can't replace them."""
+    return docs.select("doc_id", "text", F.struct(*[F.col(f"`{c}`") for c in docs.columns if c not in ("doc_id", "text")]).alias("_rest"))
+
+
+def restored(docs: DataFrame, columns: list[str]) -> DataFrame:
+    """Undo ``aside`` and leave out what an operator added."""
+    return docs.select(*[c if c in ("doc_id", "text") else F.col(f"_rest.`{c}`").alias(c) for c in columns])
+
+
 def drop_poor_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that pass the quality rules, without their host's boilerplate lines."""
     return line_frequency.apply_quality_rules(docs)
@@ -22,7 +33,7 @@ def drop_poor_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove passages of three lines and more, and whole shorter texts, that an earlier document has already."""
-    return line_windows.remove_repeated_windows(docs).select(*docs.columns)
+    return restored(line_windows.remove_repeated_windows(aside(docs)), docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -32,7 +43,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that contain a passage of a benchmark item."""
-    return decontamination.find_passages(docs.select("*"), read(spark, sf_dir, "benchmark")).where("n_hit = 0").select(*docs.columns)
+    found = decontamination.find_passages(aside(docs), read(spark, sf_dir, "benchmark"))
+    return restored(found.where("n_hit = 0"), docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
