@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from emberlens.plans import fire_patterns, fire_regions, fire_scan, forecast, frequency, models, operations, response, station_planning, temporal, upkeep
+from emberlens.plans import fire_patterns, fire_regions, fire_scan, forecast, frequency, history, models, operations, response, station_planning, temporal, upkeep, volume_breaks
 
 JOBS = [
     fire_patterns.fire_hotspot_significance,
@@ -14,6 +14,7 @@ JOBS = [
     forecast.call_volume_decomposition,
     frequency.area_hour_matrix,
     frequency.area_type_matrix,
+    history.call_table_history,
     models.call_group_model_tuning,
     operations.unit_hour_utilisation,
     response.arrival_wait_curve,
@@ -23,6 +24,7 @@ JOBS = [
     temporal.share_trend_by_rank,
     upkeep.call_location_repair,
     upkeep.call_table_refresh,
+    volume_breaks.call_volume_breaks,
 ]
 
 
