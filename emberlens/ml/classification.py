@@ -8,6 +8,7 @@ from pyspark.ml.classification import (
     OneVsRest,
     RandomForestClassifier,
 )
+from pyspark.ml.feature import QuantileDiscretizer
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import DataFrame
@@ -35,7 +36,7 @@ def random_forest(seed: int = SEED, n_trees: int = 20) -> RandomForestClassifier
 
 
 def boosted_trees(n_classes: int, seed: int = SEED, rounds: int = 20, step: float = 0.1):
-    """Boosted trees; one model per class against the rest beyond two classes."""
+    """Boosted trees on rows weighted by ``n_rows``; one model per class against the rest beyond two classes."""
     gbt = GBTClassifier(
         featuresCol="features",
         labelCol="label",
@@ -43,10 +44,44 @@ def boosted_trees(n_classes: int, seed: int = SEED, rounds: int = 20, step: floa
         maxIter=rounds,
         stepSize=step,
         seed=seed,
+        weightCol="n_rows",
     )
     if n_classes <= 2:
         return gbt
-    return OneVsRest(classifier=gbt, featuresCol="features", labelCol="label", parallelism=4)
+    return OneVsRest(classifier=gbt, featuresCol="features", labelCol="label", weightCol="n_rows", parallelism=4)
+
+
+# A tree splits a feature into at most this many bins (``maxBins``).
+N_BINS = 32
+
+
+def with_cells(df: DataFrame, bins) -> DataFrame:
+    """Add the ``cell`` of each row: its features with longitude and latitude as bin numbers."""
+    places = df.withColumns({"_x": F.col("features")[0], "_y": F.col("features")[1]})
+    binned = bins.transform(places)
+    cell = F.array("_x_bin", "_y_bin", F.col("features")[2], F.col("features")[3])
+    return binned.withColumn("cell", cell).drop("_x", "_y", "_x_bin", "_y_bin")
+
+
+def boosted_predictions(train: DataFrame, test: DataFrame, n_classes: int, rounds: int = 20) -> DataFrame:
+    """Boosted trees fitted on ``train``; ``test`` with their ``prediction``.
+
+    Boosting passes over its input hundreds of times. Trees see a feature only
+    by its bin, so the rows are first counted per cell (bins of the place, hour
+    and month) and class. All rows count, while the input of the passes has a
+    bounded number of cells. Each cell of the test rows is scored once.
+    """
+    places = train.select(F.col("features")[0].alias("_x"), F.col("features")[1].alias("_y"))
+    bins = QuantileDiscretizer(
+        inputCols=["_x", "_y"], outputCols=["_x_bin", "_y_bin"], numBuckets=N_BINS, relativeError=0.001
+    ).fit(places)
+    counted = with_cells(train, bins).groupBy("cell", "label").agg(F.count("*").cast("double").alias("n_rows"))
+    model = fit(boosted_trees(n_classes, rounds=rounds), counted.withColumnRenamed("cell", "features"))
+
+    test = with_cells(test, bins)
+    cells = test.select("cell").distinct().withColumn("features", F.col("cell"))
+    scored = model.transform(as_vectors(cells)).select("cell", "prediction")
+    return test.join(scored, "cell").drop("cell")
 
 
 # Smallest share of the training rows a regression-tree child may hold.
@@ -76,7 +111,7 @@ def fit(estimator, train: DataFrame):
     Tree learners pass over their input several times; persisting the
     compact (features, label) rows avoids re-reading and re-typing the log.
     """
-    cols = [c for c in ("features", "label", "label_code") if c in train.columns]
+    cols = [c for c in ("features", "label", "label_code", "n_rows") if c in train.columns]
     data = as_vectors(train.select(*cols)).persist()
     try:
         return estimator.fit(data)

@@ -5,6 +5,7 @@ from collections import Counter
 
 import pytest
 
+from emberlens.ml import classification
 from emberlens.plans import models
 
 
@@ -101,3 +102,16 @@ def test_tuning_chooses_the_best_depth(spark, sf0001):
     best = max(rows, key=lambda r: (r["n_correct"], -r["max_depth"]))
     assert [r["chosen"] for r in rows] == [r is best for r in rows]
     assert [r["test_accuracy"] is not None for r in rows] == [r is best for r in rows]
+
+
+def test_boosting_counts_every_row_but_reads_few_cells(spark, monkeypatch):
+    rows = [([-i / 4000, i % 50 / 50, i % 3 / 2, 1.0], float(i % 3), i) for i in range(4000)]
+    rows = spark.createDataFrame(rows * 5, "features array<double>, label double, row int")
+    fit, seen = classification.fit, []
+    monkeypatch.setattr(classification, "fit", lambda estimator, train: seen.append(train) or fit(estimator, train))
+    found = classification.boosted_predictions(rows, rows, 3, rounds=2)
+    assert found.count() == 20_000
+    assert found.where("prediction = label").count() == 20_000
+    counts = [r["n_rows"] for r in seen[0].collect()]
+    assert sum(counts) == 20_000
+    assert len(counts) <= 32 * 32 * 3
