@@ -134,7 +134,8 @@ def dedup_stream(
 ) -> DataFrame:
     """Write each distinct typed row once, dropping exact repeated deliveries.
 
-    Each batch is compared with the rows stored before it. Copies carry the
+    Each batch is grouped together with the rows stored before it, which finds
+    copies within the batch and stored ones in one shuffle. Copies carry the
     same loaded_at, so only the months of loading that the batch touches are
     read back, and a copy is recognised however late it lands.
     """
@@ -145,11 +146,11 @@ def dedup_stream(
     table = paths.table("distinct_calls")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.dropDuplicates(TYPED_COLUMNS).persist()
+        batch.persist()
         try:
-            stored = _earlier(batch, batch_id, table, schema).alias("stored")
-            same = [F.col(f"new.{c}").eqNullSafe(F.col(f"stored.{c}")) for c in ["month", *TYPED_COLUMNS]]
-            _write_months(batch.alias("new").join(stored, same, "left_anti"), table, batch_id)
+            both = batch.withColumn("batch_id", F.lit(batch_id)).unionByName(_earlier(batch, batch_id, table, schema))
+            first = both.groupBy(*TYPED_COLUMNS).agg(F.min("batch_id").alias("batch_id"))
+            _write_months(first.where(F.col("batch_id") == batch_id).drop("batch_id"), table, batch_id)
         finally:
             batch.unpersist()
 
