new_station_benefit: measure distances once per place, not per call

Symptom: The job spent nearly all its CPU time on station distances, and that time grew with the number of calls.
Evidence: Spark moved the 20 km city limit below the count per place, so each call row was measured against every station; that scan took 81 of 83 task seconds on 1.84 million calls.
Fix: The city limit now applies where a place's nearer sites are chosen, after calls are counted per place; the results are the same.
Effect: at 1 GB of input CPU 1259 -> 143 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.11 GB, longest task 97 -> 4 s, peak JVM execution memory of a task 36 -> 36 MB; at 6 GB of input CPU 7499 -> 351 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 0.67 GB, longest task 155 -> 8 s, peak JVM execution memory of a task 36 -> 36 MB; with hot keys, at 1 GB of input CPU 1249 -> 147 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.11 GB, longest task 96 -> 4 s, peak JVM execution memory of a task 36 -> 36 MB.

@@ -29,10 +29,12 @@ def new_station_benefit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     areas = read_table(spark, tables_dir, "neighborhoods").select("neighborhood", "center_x", "center_y")
     centers = [F.struct(*[F.lit(v).alias(n) for n, v in r.asDict().items()]) for r in areas.collect()]
-    places = station_coverage(spark, tables_dir).where(F.col("distance_km") <= CITY_KM)
+    places = station_coverage(spark, tables_dir)
     saved = lambda c: F.col("distance_km") - haversine_km(F.col("x"), F.col("y"), c["center_x"], c["center_y"])
     sites = F.transform(F.array(*centers), lambda c: F.struct(c["neighborhood"].alias("neighborhood"), saved(c).alias("saved")))
-    gains = places.select("n_calls", F.inline(F.filter(sites, lambda s: s["saved"] > 0)))
+    # As a filter on rows, Spark would apply the city limit before counting and measure distances for every call.
+    nearer = F.when(F.col("distance_km") <= CITY_KM, F.filter(sites, lambda s: s["saved"] > 0))
+    gains = places.select("n_calls", F.inline(nearer))
     gains = gains.groupBy("neighborhood").agg(
         F.count("*").alias("n_locations"), F.sum("n_calls").alias("n_calls"), F.sum(F.col("n_calls") * F.col("saved")).alias("saved_km")
     )
