@@ -300,13 +300,17 @@ def _count_place_days(rows: DataFrame) -> DataFrame:
     """Per place and day the number of calls and the earliest arrivals, as many as make an alert.
 
     The arrivals come from a row-number limit, which Spark applies partially
-    before the shuffle, so a busy place forwards few rows per task.
+    before the shuffle, so a busy place forwards few rows per task. They are
+    grouped together with the calls to count, which carry no arrival.
     """
     keys = ["day", "x", "y"]
     place = Window.partitionBy(*keys).orderBy("loaded_at")
     first = rows.withColumn("_rn", F.row_number().over(place)).where(F.col("_rn") <= HOTSPOT_MIN_CALLS)
-    first = first.groupBy(*keys).agg(F.sort_array(F.collect_list("loaded_at")).alias("first_arrivals"))
-    return rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_calls")).join(first, keys)
+    first = first.select(*keys, F.lit(0).alias("n"), "loaded_at")
+    counted = rows.select(*keys, F.lit(1).alias("n"), F.lit(None).cast("timestamp").alias("loaded_at"))
+    return counted.unionByName(first).groupBy(*keys).agg(
+        F.sum("n").alias("n_calls"), F.sort_array(F.collect_list("loaded_at")).alias("first_arrivals")
+    )
 
 
 def _add_up(counted: DataFrame) -> DataFrame:
@@ -337,12 +341,15 @@ def hotspot_alerts_stream(
     """
     paths = StreamPaths(out_dir)
     counted = _hotspot_rows(type_calls(read_calls_stream(spark, source_dir, files_per_batch)))
+    counted = counted.withColumn("month", _month(F.col("day")))
     table, log = paths.table("place_days"), paths.table("alerts")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
         new = _count_place_days(batch).withColumn("month", _month(F.col("day"))).persist()
         try:
-            before = _add_up(_earlier(new, batch_id, table, _PLACE_DAYS)).select(
+            # Looking up the batch's months fills its cache, so that the two passes of the count don't both read the files.
+            before = _add_up(_earlier(batch, batch_id, table, _PLACE_DAYS)).select(
                 "day", "x", "y", F.col("n_calls").alias("n_before"), F.col("first_arrivals").alias("_before")
             )
             joined = new.join(before, ["day", "x", "y"], "left").withColumn("n_before", F.coalesce("n_before", F.lit(0)))
@@ -356,6 +363,7 @@ def hotspot_alerts_stream(
             _write_months(new, table, batch_id)
         finally:
             new.unpersist()
+            batch.unpersist()
 
     _run(counted.writeStream.foreachBatch(write_batch), paths.checkpoint)
     raised = _read_or_empty(spark, log, _ALERTS).drop("batch_id")

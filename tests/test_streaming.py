@@ -2,6 +2,7 @@
 resuming neither loses nor repeats rows."""
 
 import os
+from datetime import date, datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -93,6 +94,25 @@ def test_hotspot_alerts_match_batch(spark, sf0001, folders):
     assert order == sorted(order) and len({o[1:] for o in order}) == len(order)
 
 
+def test_hotspot_batches_are_read_once(spark, sf0001, folders, monkeypatch):
+    landing, out = folders
+    _land(spark, sf0001, landing, n_files=2)
+    run, queries = streams._run, []
+    monkeypatch.setattr(streams, "_run", lambda *args: queries.append(run(*args)))
+    streams.hotspot_alerts_stream(spark, landing, out)
+    read = sum(progress["numInputRows"] for progress in queries[0].recentProgress)
+    assert read == spark.read.parquet(landing).count()
+
+
+def test_place_days_count_repeats_and_keep_the_first_arrivals(spark):
+    day, at = date(2022, 7, 1), lambda hour: datetime(2022, 7, 1, hour)
+    rows = [(day, 1.0, 2.0, at(h)) for h in (9, 5, 5, 7, 8)] + [(day, 0.0, 2.0, at(4)), (day, -0.0, 2.0, at(3))]
+    rows = spark.createDataFrame(rows, "day date, x double, y double, loaded_at timestamp")
+    found = {r["x"]: (r["n_calls"], r["first_arrivals"]) for r in streams._count_place_days(rows).collect()}
+    assert found == {1.0: (5, [at(5), at(5), at(7)]), 0.0: (2, [at(3), at(4)])}
+    assert streams._count_place_days(rows.limit(0)).count() == 0
+
+
 def test_rows_landing_in_reverse_order_are_not_lost(spark, sf0001, folders):
     landing, out = folders
     for i in reversed(range(3)):
